@@ -709,27 +709,27 @@ def fit(spark: SparkSession, cells: DataFrame, rank: int = DEFAULT_RANK,
 
 
 def _gram(frame: DataFrame, column: str, r: int) -> np.ndarray:
-    vec = F.col(column)
-    row = frame.agg(*[F.sum(vec[k] * vec[l]).alias(f"g{k}_{l}")
-                      for k in range(r) for l in range(k, r)]).first()
+    """The r x r Gram matrix sum_rows x x^T, as a grouped (k, l) aggregate."""
+    pairs = (frame.select(F.posexplode(column).alias("k", "xk"), F.col(column).alias("_x"))
+             .select("k", "xk", F.posexplode("_x").alias("l", "xl"))
+             .groupBy("k", "l").agg(F.sum(F.col("xk") * F.col("xl")).alias("g")))
     G = np.zeros((r, r))
-    for k in range(r):
-        for l in range(k, r):
-            G[k, l] = G[l, k] = row[f"g{k}_{l}"] or 0.0
+    for row in pairs.collect():
+        G[row["k"], row["l"]] = row["g"] or 0.0
     return G
 
 
 def _update(own: str, num: str, G: np.ndarray, r: int) -> F.Column:
-    """own * num / (own G + eps), element-wise, as one array expression."""
+    """own * num / (own G + eps), element-wise, as array functions."""
+    gram = F.array(*[F.array(*[F.lit(float(g)) for g in G[k]]) for k in range(r)])
     x, s = F.col(own), F.col(num)
-    terms = []
-    for k in range(r):
-        den = F.lit(EPS)
-        for l in range(r):
-            if G[k, l] != 0.0:
-                den = den + F.lit(float(G[k, l])) * x[l]
-        terms.append(x[k] * F.coalesce(s[k], F.lit(0.0)) / den)
-    return F.array(*terms)
+
+    def component(k):
+        den = F.aggregate(F.zip_with(F.element_at(gram, k + 1), x, lambda g, v: g * v),
+                          F.lit(EPS), lambda acc, y: acc + y)
+        return F.element_at(x, k + 1) * F.coalesce(F.element_at(s, k + 1), F.lit(0.0)) / den
+
+    return F.transform(F.sequence(F.lit(0), F.lit(r - 1)), component)
 
 
 def step_with_joins(cells: DataFrame, W: DataFrame, H: DataFrame, r: int):
