@@ -90,12 +90,14 @@ class MatrixFacts:
     high: float | None
     square_sum: float
     fingerprint: int
+    invalid: int = 0
 
 
 def matrix_facts(cells: DataFrame) -> MatrixFacts:
-    """Shape, value range and a content fingerprint, after checking the values.
+    """Shape, value range, a content fingerprint and the count of invalid cells.
 
-    Negative, null or NaN cells are rejected: the updates assume V >= 0.
+    Negative, null or NaN cells are invalid for a fit (the updates assume
+    V >= 0); ``check_rank`` rejects a matrix that has any.
     """
     positive = F.when(F.col("value") > 0, F.col("value"))
     row = cells.agg(
@@ -104,10 +106,9 @@ def matrix_facts(cells: DataFrame) -> MatrixFacts:
         F.max(positive).alias("high"), F.sum(F.col("value") * F.col("value")).alias("sq"),
         F.count_if(F.col("value").isNull() | F.isnan("value") | (F.col("value") < 0)).alias("bad"),
         F.bit_xor(F.xxhash64("item", "user_id", "value")).alias("fp")).first()
-    if row["bad"]:
-        raise ValueError(f"the matrix has {row['bad']} negative, null or NaN cells")
     return MatrixFacts(int(row["m"]), int(row["n"]), int(row["cells"]), row["low"],
-                       row["high"], float(row["sq"] or 0.0), int(row["fp"] or 0))
+                       row["high"], float(row["sq"] or 0.0), int(row["fp"] or 0),
+                       int(row["bad"] or 0))
 
 
 def check_rank(rank: int, facts: MatrixFacts, init: str) -> None:
@@ -115,6 +116,9 @@ def check_rank(rank: int, facts: MatrixFacts, init: str) -> None:
         raise ValueError(f"unknown initializer {init!r}; expected one of {INITS}")
     if facts.cells == 0:
         raise ValueError("the rating matrix is empty")
+    if facts.invalid:
+        raise ValueError(f"the matrix has {facts.invalid} negative, null or NaN cells; "
+                         "multiplicative updates need V >= 0")
     if rank is None or rank < 1:
         raise ValueError(f"rank must be at least 1, got {rank}")
     if init == "nndsvd" and rank > min(facts.m, facts.n):
@@ -743,13 +747,14 @@ def step_with_joins(cells: DataFrame, W: DataFrame, H: DataFrame, r: int):
         *[F.sum(F.col("value") * F.col("w")[k]) for k in range(r)]).alias("num"))
     H_new = (H.join(wv, "user_id", "left")
              .select("user_id", F.col("h"), _update("h", "num", GW, r).alias("h_new")))
-    H_new = H_new.select("user_id", F.col("h_new").alias("h"), F.col("h").alias("h_old"))
+    H_new = H_new.select("user_id", F.col("h_new").alias("h"),
+                         F.col("h").alias("h_old")).checkpoint()
     GH = _gram(H_new, "h", r)
     vh = cells.join(H_new.select("user_id", "h"), "user_id").groupBy("item").agg(F.array(
         *[F.sum(F.col("value") * F.col("h")[k]) for k in range(r)]).alias("num"))
     W_new = (W.join(vh, "item", "left")
              .select("item", _update("w", "num", GH, r).alias("w_new"), F.col("w")))
-    W_new = W_new.select("item", F.col("w_new").alias("w"), F.col("w").alias("w_old"))
+    W_new = W_new.select("item", F.col("w_new").alias("w"), F.col("w").alias("w_old")).checkpoint()
 
     def moved(frame, new, old):
         diff = F.aggregate(F.zip_with(F.col(new), F.col(old), lambda a, b: (a - b) * (a - b)),
@@ -759,3 +764,52 @@ def step_with_joins(cells: DataFrame, W: DataFrame, H: DataFrame, r: int):
     h_delta = math.sqrt(moved(H_new, "h", "h_old"))
     w_delta = math.sqrt(moved(W_new, "w", "w_old"))
     return W_new.select("item", "w"), H_new.select("user_id", "h"), (h_delta, w_delta)
+
+
+@dataclass
+class JoinFitResult:
+    """A fit whose item and user factors both stay distributed."""
+    items: DataFrame     # (item, w)
+    users: DataFrame     # (user_id, h)
+    rank: int
+    iterations: int
+    delta: float
+    converged: bool
+    trace: list = field(default_factory=list)   # (step, delta)
+
+    def factor_rows(self) -> DataFrame:
+        items = self.items.select(F.lit("W").alias("side"), F.col("item").alias("id"),
+                                  F.posexplode("w").alias("k", "value"))
+        users = self.users.select(F.lit("H").alias("side"),
+                                  F.col("user_id").cast("string").alias("id"),
+                                  F.posexplode("h").alias("k", "value"))
+        return items.unionByName(users).select("side", "id", F.col("k").cast("int").alias("k"),
+                                               "value")
+
+
+def fit_with_joins(spark: SparkSession, cells: DataFrame, rank: int = DEFAULT_RANK,
+                   max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL,
+                   seed: int = DEFAULT_SEED, facts: MatrixFacts | None = None
+                   ) -> JoinFitResult:
+    """The fit from the seeded uniform start with the join form of the step.
+
+    Neither factor table reaches the driver, so it has no limit on either
+    axis; each step checkpoints both tables. It is the path for item axes
+    over the broadcast budget of the blocked form.
+    """
+    facts = facts or matrix_facts(cells)
+    check_rank(rank, facts, "random")
+    low, high = facts.low, facts.high
+    W = cells.select("item").distinct().select("item", F.transform(
+        F.sequence(F.lit(0), F.lit(rank - 1)),
+        lambda k: F.lit(low) + F.lit(high - low) * seeded_uniform(seed, "W", k, F.col("item"))
+    ).alias("w")).checkpoint()
+    H = cells.select("user_id").distinct().select(
+        "user_id", random_user_factors(rank, low, high, seed).alias("h")).checkpoint()
+    trace, step, delta = [], 0, math.inf
+    while step < max_iter and not delta < tol:
+        W, H, (h_delta, w_delta) = step_with_joins(cells, W, H, rank)
+        step += 1
+        delta = h_delta + w_delta
+        trace.append((step, delta))
+    return JoinFitResult(W, H, rank, step, delta, delta < tol, trace)

@@ -75,8 +75,13 @@ def cells_from_totals(totals: DataFrame, min_user_ratings: int = MIN_USER_RATING
 def rating_cells(valid: DataFrame, catalog: DataFrame, mode: str,
                  min_user_ratings: int = MIN_USER_RATINGS,
                  min_item_ratings: int = MIN_ITEM_RATINGS) -> DataFrame:
-    """The filtered rating matrix in long form: (item, user_id, value)."""
-    totals = user_item_totals(valid, catalog, mode)
+    """The filtered rating matrix in long form: (item, user_id, value).
+
+    The per-(user, item) totals feed three branches (activity, frequency and
+    the cells); they are checkpointed once so the ratings are scanned,
+    aggregated and joined to the catalog a single time.
+    """
+    totals = user_item_totals(valid, catalog, mode).checkpoint()
     return cells_from_totals(totals, min_user_ratings, min_item_ratings)
 
 
@@ -124,7 +129,7 @@ def size_sweep(valid: DataFrame, catalog: DataFrame, mode: str,
     combinations are then conditional counts, so the input is joined and
     aggregated once rather than once per combination.
     """
-    totals = user_item_totals(valid, catalog, mode)
+    totals = user_item_totals(valid, catalog, mode).checkpoint()
     activity = user_activity(totals).withColumnRenamed("num_rating", "_activity")
     rows = totals.join(activity, "user_id")
     item_counts = (rows.where(F.col("item").isNotNull()).groupBy("item")

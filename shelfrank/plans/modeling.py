@@ -186,7 +186,15 @@ def publish(fit: fz.FitResult) -> None:
 
 
 def _fit_rows(spark, data_dir, mode, init, rank=fz.DEFAULT_RANK):
-    fit = shared_fit(spark, data_dir, mode, init, rank)
+    """The fit's factor rows; over the broadcast budget, the join form is used."""
+    from shelfrank.operators.blocks import ItemAxisTooLarge
+    try:
+        fit = shared_fit(spark, data_dir, mode, init, rank)
+    except ItemAxisTooLarge:
+        if init != "random":
+            raise
+        cells, facts = matrix(spark, data_dir, mode)
+        return fz.fit_with_joins(spark, cells, rank, facts=facts).factor_rows()
     publish(fit)
     return fit.factor_rows()
 

@@ -15,21 +15,26 @@ def duck(data_dir: str):
     return con
 
 
+def _text(v):
+    if v is None or (not isinstance(v, (list, tuple, np.ndarray)) and pd.isna(v)):
+        return None
+    if isinstance(v, (float, np.floating)):
+        return str(int(v)) if float(v).is_integer() else repr(round(float(v), 6))
+    if hasattr(v, "isoformat") and not isinstance(v, str):
+        return str(pd.Timestamp(v).value // 1000)
+    return str(v)
+
+
 def normalized(df: pd.DataFrame) -> pd.DataFrame:
+    """Rows as comparable texts: rounded floats, integral floats as integers,
+    times as UTC microseconds, nulls as None, in sorted order."""
     df = df.copy()
     for c in df.columns:
-        kind = str(df[c].dtype)
-        if kind.startswith("float"):
-            df[c] = df[c].round(6)
-        elif kind.startswith("datetime"):
+        if str(df[c].dtype).startswith("datetime"):
             df[c] = (pd.to_datetime(df[c], utc=True).dt.tz_localize(None)
                      .astype("datetime64[us]").astype("int64").astype(str))
         else:
-            values = df[c].astype(object)
-            df[c] = [None if v is None or (isinstance(v, float) and np.isnan(v)) else
-                     str(pd.Timestamp(v).date()) if hasattr(v, "isoformat") and not isinstance(v, str)
-                     else str(int(v)) if isinstance(v, float) and float(v).is_integer() else str(v)
-                     for v in values]
+            df[c] = [_text(v) for v in df[c].astype(object)]
     return df.sort_values(list(df.columns), na_position="first").reset_index(drop=True)
 
 

@@ -151,8 +151,9 @@ def test_errors(spark):
     with pytest.raises(ValueError):
         fz.fit(spark, cells, rank=1, init="svd", max_iter=1)
     negative = spark.createDataFrame([("a", 1, -1.0)], "item string, user_id long, value double")
+    assert fz.matrix_facts(negative).invalid == 1
     with pytest.raises(ValueError):
-        fz.matrix_facts(negative)
+        fz.fit(spark, negative, rank=1, init="random", max_iter=1)
 
 
 def test_ranking_excludes_rated(spark):
@@ -164,3 +165,24 @@ def test_ranking_excludes_rated(spark):
     assert top2 == [4, 1]
     top10 = [r.idx for r in top_unrated(spark, state, W, 10).orderBy("position").collect()]
     assert top10 == [4, 1, 2, 3]
+
+
+def test_join_form_fit_matches_blocked_fit(spark, random_matrix):
+    cells = cells_frame(spark, random_matrix)
+    joined = fz.fit_with_joins(spark, cells, rank=3, max_iter=4)
+    blocked = fz.fit(spark, cells, rank=3, init="random", max_iter=4)
+    w = {r.item: r.w for r in joined.items.collect()}
+    W = np.array([w[label] for label in blocked.axis.labels])
+    assert np.abs(W - blocked.W).max() < 1e-9
+    assert joined.delta == pytest.approx(blocked.delta, rel=1e-9)
+
+
+def test_dataframe_ranking_matches_in_task_ranking(spark):
+    from shelfrank.operators.ranking import exclude_rated, top_n_per_user
+    W = np.array([[3.0], [2.0], [2.0], [0.0], [5.0]])
+    items = ["A", "B", "C", "D", "E"]
+    scores = spark.createDataFrame([(items[i], 7, float(W[i, 0])) for i in range(5)],
+                                   "item string, user_id long, score double")
+    rated = spark.createDataFrame([("A", 7)], "item string, user_id long")
+    top = top_n_per_user(exclude_rated(scores, rated), 2).orderBy("position").collect()
+    assert [r.item for r in top] == ["E", "B"]
