@@ -594,7 +594,9 @@ def fit_many(spark: SparkSession, specs: list[FitSpec], group_folder: str | None
         bc = spark.sparkContext.broadcast(models)
         live.append(bc)
         out = state.mapInArrow(_step_runner(bc), STEP_SCHEMA).persist()
-        table = out.where(F.col("key").isNotNull()).select("fit", "key", "pos", "value")
+        # Filters as SQL text: each step builds its plan anew, and text costs
+        # one call into the JVM where column objects cost several.
+        table = out.where("key IS NOT NULL")
         parts = _split_partials(table, by_id, tasks)
         steps_here += 1
         tick += 1
@@ -617,7 +619,7 @@ def fit_many(spark: SparkSession, specs: list[FitSpec], group_folder: str | None
             run.pending.append((run.step, run.delta, None))
             if run.done:
                 finished.append(run)
-        state_next = out.where(F.col("key").isNull()).select("fit", "user_id", "idx", "val", "h")
+        state_next = out.where("key IS NULL")
         interrupt = stop_after is not None and steps_here >= stop_after
         for run in finished:
             run.state = state_next.where(F.col("fit") == run.fid)
