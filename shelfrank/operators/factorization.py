@@ -71,7 +71,7 @@ STEP_SCHEMA = T.StructType(STATE_SCHEMA.fields + [
 ])
 FACTOR_ROW_SCHEMA = "side string, id string, k int, value double"
 # Steps between cuts of the lineage (a reliable checkpoint of the state).
-LINEAGE_STEPS = 50
+LINEAGE_STEPS = 20
 
 # Keys of the shared partial sums of one step.
 GRAM_NEW, MOVE, CROSS, GRAM_OLD = -1, -2, -3, -4

@@ -35,6 +35,10 @@ VECTOR_SCHEMA = T.StructType([
 
 # Singular values below this fraction of the largest are treated as zero.
 ZERO_FRACTION = 1e-7
+# Item axes up to this size take the identity basis for the exact triplets:
+# one pass sums the m x m matrix V V^T, which is cheaper than the many
+# passes subspace iteration needs to reach its tolerance.
+EXACT_ITEMS = 512
 
 
 @dataclass
@@ -109,17 +113,20 @@ def user_vectors(spark: SparkSession, blocks: DataFrame, M: np.ndarray) -> DataF
 def leading_triplets(spark: SparkSession, blocks: DataFrame, axis: ItemAxis, n_users: int,
                      k: int, oversample: int = 10, max_passes: int = 300,
                      tol: float = 1e-11, fixed_passes: int | None = None,
-                     seed: int = 7) -> Triplets:
+                     seed: int = 7, exact_items: int = EXACT_ITEMS) -> Triplets:
     """The k leading singular triplets of the matrix held in ``blocks``.
 
     Missing components (rank below k) come back as zeros. Signs are fixed so
     that each item vector's largest-magnitude entry is positive (ties: the
-    first item in binary order).
+    first item in binary order). Without ``fixed_passes``, an item axis of at
+    most ``exact_items`` items is decomposed exactly in one pass.
     """
     m = axis.size
     if k < 1:
         raise ValueError("the number of singular triplets must be at least 1")
     width = min(m, k + oversample)
+    if fixed_passes is None and m <= exact_items:
+        width = m
     check_budget(m, width + k)
     if width >= m:
         Q = np.eye(m)

@@ -139,9 +139,27 @@ def test_svd_of_a_larger_matrix(spark, random_matrix):
     facts = fz.matrix_facts(cells)
     axis = item_axis(spark, cells, 8)
     blocks = user_blocks(cells, axis, block_count(facts.cells)).persist()
-    trip = leading_triplets(spark, blocks, axis, facts.n, 3, oversample=1)
+    trip = leading_triplets(spark, blocks, axis, facts.n, 3, oversample=1, exact_items=0)
     want = np.linalg.svd(V, compute_uv=False)[:3]
     assert trip.sigma == pytest.approx(want, rel=1e-8)
+    assert trip.passes > 1
+
+
+def test_exact_svd_takes_one_pass(spark, random_matrix):
+    V = random_matrix
+    cells = cells_frame(spark, V)
+    facts = fz.matrix_facts(cells)
+    axis = item_axis(spark, cells, 8)
+    blocks = user_blocks(cells, axis, block_count(facts.cells)).persist()
+    trip = leading_triplets(spark, blocks, axis, facts.n, 3, oversample=1)
+    # The axis holds the items with a nonzero cell; the all-zero rows drop out.
+    kept = [i for i in range(V.shape[0]) if f"item{i:02d}" in axis.labels]
+    U, S, Vt = np.linalg.svd(V[kept])
+    assert trip.passes == 1
+    assert trip.sigma == pytest.approx(S[:3], rel=1e-10)
+    for c in range(3):
+        u = U[:, c] * np.sign(U[np.argmax(np.abs(U[:, c])), c])
+        assert trip.items[:, c] == pytest.approx(u, abs=1e-8)
 
 
 def test_errors(spark):
