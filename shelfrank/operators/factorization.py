@@ -73,10 +73,29 @@ FACTOR_ROW_SCHEMA = "side string, id string, k int, value double"
 # Steps between cuts of the lineage (a reliable checkpoint of the state).
 LINEAGE_STEPS = 20
 
+# Per-step factors up to this many bytes travel inside the task closure;
+# larger ones are broadcast (each task then fetches them once per executor).
+INLINE_MODEL_BYTES = 1 << 20
+
 # Keys of the shared partial sums of one step.
 GRAM_NEW, MOVE, CROSS, GRAM_OLD = -1, -2, -3, -4
 
 
+class _Inline:
+    """A small value shipped with the tasks, read like a broadcast."""
+
+    def __init__(self, value):
+        self.value = value
+
+
+def _carrier(spark: SparkSession, value: dict, nbytes: int, live: list):
+    if nbytes <= INLINE_MODEL_BYTES:
+        return _Inline(value)
+    bc = spark.sparkContext.broadcast(value)
+    live.append(bc)
+    return bc
+
+
 class FitStopped(RuntimeError):
     """Raised when a fit is stopped on purpose after a given number of steps."""
 
@@ -591,8 +610,8 @@ def fit_many(spark: SparkSession, specs: list[FitSpec], group_folder: str | None
     live, current, steps_here, tick = [], None, 0, 0
     while by_id:
         models = {fid: (run.W, run.W.T @ run.W) for fid, run in by_id.items()}
-        bc = spark.sparkContext.broadcast(models)
-        live.append(bc)
+        bc = _carrier(spark, models, sum(W.nbytes + G.nbytes for W, G in models.values()),
+                      live)
         out = state.mapInArrow(_step_runner(bc), STEP_SCHEMA).persist()
         # Filters as SQL text: each step builds its plan anew, and text costs
         # one call into the JVM where column objects cost several.
