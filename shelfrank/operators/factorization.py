@@ -110,24 +110,29 @@ class MatrixFacts:
     square_sum: float
     fingerprint: int
     invalid: int = 0
+    negative: int = 0
 
 
 def matrix_facts(cells: DataFrame) -> MatrixFacts:
-    """Shape, value range, a content fingerprint and the count of invalid cells.
+    """Shape, value range, a content fingerprint and counts of unusual cells.
 
-    Negative, null or NaN cells are invalid for a fit (the updates assume
-    V >= 0); ``check_rank`` rejects a matrix that has any.
+    Null or NaN cells are invalid and ``check_rank`` rejects a matrix that
+    has any. Negative cells (ratings have no range check, so '-1' is a valid
+    rating) are counted but kept: the updates apply to them as written, as
+    to any other value, though factors that stay non-negative are then no
+    longer guaranteed.
     """
     positive = F.when(F.col("value") > 0, F.col("value"))
     row = cells.agg(
         F.count_distinct("item").alias("m"), F.count_distinct("user_id").alias("n"),
         F.count(F.lit(1)).alias("cells"), F.min(positive).alias("low"),
         F.max(positive).alias("high"), F.sum(F.col("value") * F.col("value")).alias("sq"),
-        F.count_if(F.col("value").isNull() | F.isnan("value") | (F.col("value") < 0)).alias("bad"),
+        F.count_if(F.col("value").isNull() | F.isnan("value")).alias("bad"),
+        F.count_if(F.col("value") < 0).alias("neg"),
         F.bit_xor(F.xxhash64("item", "user_id", "value")).alias("fp")).first()
     return MatrixFacts(int(row["m"]), int(row["n"]), int(row["cells"]), row["low"],
                        row["high"], float(row["sq"] or 0.0), int(row["fp"] or 0),
-                       int(row["bad"] or 0))
+                       int(row["bad"] or 0), int(row["neg"] or 0))
 
 
 def check_rank(rank: int, facts: MatrixFacts, init: str) -> None:
@@ -136,8 +141,7 @@ def check_rank(rank: int, facts: MatrixFacts, init: str) -> None:
     if facts.cells == 0:
         raise ValueError("the rating matrix is empty")
     if facts.invalid:
-        raise ValueError(f"the matrix has {facts.invalid} negative, null or NaN cells; "
-                         "multiplicative updates need V >= 0")
+        raise ValueError(f"the matrix has {facts.invalid} null or NaN cells")
     if rank is None or rank < 1:
         raise ValueError(f"rank must be at least 1, got {rank}")
     if init == "nndsvd" and rank > min(facts.m, facts.n):

@@ -168,10 +168,30 @@ def test_errors(spark):
         fz.fit(spark, cells, rank=3, init="nndsvd", max_iter=1)
     with pytest.raises(ValueError):
         fz.fit(spark, cells, rank=1, init="svd", max_iter=1)
-    negative = spark.createDataFrame([("a", 1, -1.0)], "item string, user_id long, value double")
-    assert fz.matrix_facts(negative).invalid == 1
+    missing = spark.createDataFrame([("a", 1, None), ("b", 2, float("nan")), ("a", 2, 3.0)],
+                                    "item string, user_id long, value double")
+    assert fz.matrix_facts(missing).invalid == 2
     with pytest.raises(ValueError):
-        fz.fit(spark, negative, rank=1, init="random", max_iter=1)
+        fz.fit(spark, missing, rank=1, init="random", max_iter=1)
+
+
+def test_negative_cell_follows_dense_updates(spark, random_matrix):
+    # A '-1' rating is valid and can make a cell negative; the updates apply to it as written.
+    V = random_matrix.copy()
+    V[2, 0] = -1.0
+    cells = cells_frame(spark, V).unionByName(spark.createDataFrame(
+        [("item00", 2, 0.0), ("item01", 4, 0.0)], "item string, user_id long, value double"))
+    facts = fz.matrix_facts(cells)
+    assert facts.negative == 1 and facts.invalid == 0
+    items = [f"item{i:02d}" for i in range(V.shape[0])]
+    users = list(range(V.shape[1]))
+    W0, H0 = seeded_start(V, items, users, 3)
+    want_W, want_H, trace = numpy_fit(V, W0, H0, 15)
+    fit = fz.fit(spark, cells, rank=3, init="random", max_iter=15)
+    got_W, got_H = factors(fit)
+    assert np.abs(got_W - want_W).max() < 1e-9
+    assert np.abs(got_H - want_H).max() < 1e-9
+    assert [l for _, _, l in fit.trace] == pytest.approx([l for _, l in trace], rel=1e-8)
 
 
 def test_ranking_excludes_rated(spark):
