@@ -50,16 +50,15 @@ def is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``. When the
-    setting is absent and the session runs in local mode (one machine), a
-    fresh folder under the system temporary directory is taken and recorded
-    in the session; on a cluster the setting is required, because a
-    machine-local folder would not survive the loss of that machine.
+    It is the folder the cluster names in ``spark.checkpoint.dir``, the same one
+    in every session, so stored tables are found again after a restart. (Spark's
+    own ``getCheckpointDir`` is a new subfolder of it for each session.) When the
+    setting is absent and the session runs in local mode (one machine), a fresh
+    folder under the system temporary directory is taken and recorded in the
+    session; on a cluster the setting is required, because a machine-local folder
+    would not survive the loss of that machine.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
@@ -68,8 +67,9 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir must name a shared folder on a cluster")
         configured = tempfile.mkdtemp(prefix="shelfrank-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured
 
 
 def work_folder(spark: SparkSession, *parts: str) -> str:
@@ -83,18 +83,6 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return work_folder(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path for a ``file:`` URI or a plain path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 _SHIPPED: set = set()
 
 
