@@ -29,6 +29,12 @@ def is_integer_rating(col: Column) -> Column:
     return F.coalesce(trimmed(col).rlike(INTEGER_TEXT), F.lit(False))
 
 
+def rating_sum() -> Column:
+    """The sum of ratings. Ratings have up to 18 digits, so a few of them overflow a
+    long; decimals hold 10^20 such rows."""
+    return F.sum(F.col("rating").cast("decimal(20,0)"))
+
+
 def rating_value(col: Column) -> Column:
     """The integer value of a valid rating text (null otherwise)."""
     return F.when(is_integer_rating(col), trimmed(col).cast("long"))

@@ -187,34 +187,22 @@ def nndsvd_factors(sigma: np.ndarray, items: np.ndarray, users: DataFrame,
     per-user expression.
     """
     v = F.col("v")
-    sums = users.agg(*[F.sum(F.pow(F.greatest(v[c], F.lit(0.0)), 2)).alias(f"p{c}")
-                       for c in range(rank)],
-                     *[F.sum(F.pow(F.greatest(-v[c], F.lit(0.0)), 2)).alias(f"q{c}")
-                       for c in range(rank)]).first()
-    W = np.zeros((items.shape[0], rank))
-    h_terms = []
-    for c in range(rank):
-        s = float(sigma[c])
-        u = items[:, c]
-        if c == 0:
-            W[:, 0] = math.sqrt(s) * np.abs(u)
-            h_terms.append(F.lit(math.sqrt(s)) * F.abs(v[0]))
-            continue
-        up, un = np.clip(u, 0, None), np.clip(-u, 0, None)
-        up_n, un_n = float(np.linalg.norm(up)), float(np.linalg.norm(un))
-        vp_n = math.sqrt(sums[f"p{c}"] or 0.0)
-        vn_n = math.sqrt(sums[f"q{c}"] or 0.0)
-        p, q = up_n * vp_n, un_n * vn_n
-        if p >= q:
-            scale = math.sqrt(s * p)
-            W[:, c] = scale / max(up_n, NORM_FLOOR) * up
-            h_terms.append(F.lit(scale / max(vp_n, NORM_FLOOR)) * F.greatest(v[c], F.lit(0.0)))
-        else:
-            scale = math.sqrt(s * q)
-            W[:, c] = scale / max(un_n, NORM_FLOOR) * un
-            h_terms.append(F.lit(scale / max(vn_n, NORM_FLOOR)) * F.greatest(-v[c], F.lit(0.0)))
-    H0 = users.select("user_id", F.array(*h_terms).alias("h"))
-    return W, H0
+    halves = {sign: [F.greatest(sign * v[c], F.lit(0.0)) for c in range(rank)] for sign in (1, -1)}
+    squares = users.agg(F.array(*[F.sum(x * x) for sign in (1, -1) for x in halves[sign]])).first()[0]
+    user_norms = np.sqrt(np.array([x or 0.0 for x in squares]).reshape(2, rank))
+    sides = np.stack([np.maximum(items[:, :rank], 0), np.maximum(-items[:, :rank], 0)])
+    item_norms = np.sqrt(np.einsum("sir,sir->sr", sides, sides))
+    weights = item_norms * user_norms
+    side = np.argmax(weights, axis=0)  # the positive one where both weigh the same
+    pick = side, np.arange(rank)
+    stretch = np.sqrt(sigma[:rank] * weights[pick])
+    W = sides[side, :, np.arange(rank)].T * (stretch / np.maximum(item_norms[pick], NORM_FLOOR))
+    scales = stretch / np.maximum(user_norms[pick], NORM_FLOOR)
+    # The leading vectors have one sign up to rounding, so they are taken whole.
+    W[:, 0] = np.sqrt(sigma[0]) * np.abs(items[:, 0])
+    terms = [np.sqrt(sigma[0]).item() * F.abs(v[0])]
+    terms += [float(scales[c]) * halves[1 - 2 * int(side[c])][c] for c in range(1, rank)]
+    return W, users.select("user_id", F.array(*terms).alias("h"))
 
 
 # ----------------------------------------------------------------------

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.catalog import item_column, join_catalog
+from shelfrank.functions.ratings import rating_sum
 
 MIN_USER_RATINGS = 250
 MIN_ITEM_RATINGS = 50
@@ -31,7 +32,7 @@ MIN_ITEM_RATINGS = 50
 def pair_totals(valid: DataFrame) -> DataFrame:
     """Count and total of valid ratings per (user, ISBN)."""
     return valid.groupBy("user_id", "isbn").agg(F.count(F.lit(1)).alias("cnt"),
-                                                F.sum("rating").alias("total"))
+                                                rating_sum().alias("total"))
 
 
 def user_item_totals(valid: DataFrame, catalog: DataFrame, mode: str) -> DataFrame:
@@ -69,7 +70,7 @@ def cells_from_totals(totals: DataFrame, min_user_ratings: int = MIN_USER_RATING
     kept = (totals.join(active.select("user_id"), "user_id", "left_semi")
             .join(frequent.select("item"), "item", "left_semi"))
     return kept.select("item", "user_id",
-                       (F.col("total") / F.col("cnt")).cast("double").alias("value"))
+                       (F.col("total").cast("double") / F.col("cnt")).alias("value"))
 
 
 def rating_cells(valid: DataFrame, catalog: DataFrame, mode: str,

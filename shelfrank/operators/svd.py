@@ -112,20 +112,22 @@ def user_vectors(spark: SparkSession, blocks: DataFrame, M: np.ndarray) -> DataF
 
 def leading_triplets(spark: SparkSession, blocks: DataFrame, axis: ItemAxis, n_users: int,
                      k: int, oversample: int = 10, max_passes: int = 300,
-                     tol: float = 1e-11, fixed_passes: int | None = None,
+                     tol: float = 1e-11,
                      seed: int = 7, exact_items: int = EXACT_ITEMS) -> Triplets:
     """The k leading singular triplets of the matrix held in ``blocks``.
 
     Missing components (rank below k) come back as zeros. Signs are fixed so
     that each item vector's largest-magnitude entry is positive (ties: the
-    first item in binary order). Without ``fixed_passes``, an item axis of at
-    most ``exact_items`` items is decomposed exactly in one pass.
+    first item in binary order). An item axis of at most ``exact_items`` items is
+    decomposed exactly in one pass. Otherwise passes go on until every residual is
+    below ``tol`` of its squared singular value; it is an error if ``max_passes``
+    are not enough.
     """
     m = axis.size
     if k < 1:
         raise ValueError("the number of singular triplets must be at least 1")
     width = min(m, k + oversample)
-    if fixed_passes is None and m <= exact_items:
+    if m <= exact_items:
         width = m
     check_budget(m, width + k)
     if width >= m:
@@ -147,9 +149,10 @@ def leading_triplets(spark: SparkSession, blocks: DataFrame, axis: ItemAxis, n_u
         resid = Y @ U[:, :top] - (Q @ U[:, :top]) * lam[:top]
         scale = np.maximum(lam[:top], lam[0] * 1e-12 if lam[0] > 0 else 1.0)
         worst = float(np.max(np.linalg.norm(resid, axis=0) / scale)) if top else 0.0
-        done = (passes >= fixed_passes) if fixed_passes else (worst < tol or passes >= max_passes)
-        if done:
+        if worst < tol:
             break
+        if passes >= max_passes:
+            raise RuntimeError(f"the residual is still {worst:.2g} after {passes} passes")
         Q, _ = np.linalg.qr(Y)
     top = min(k, width, n_users)
     sigma = np.zeros(k)

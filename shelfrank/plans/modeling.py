@@ -11,7 +11,7 @@ its own fit.
 
 from __future__ import annotations
 
-import math
+import hashlib
 import random
 
 import numpy as np
@@ -21,15 +21,26 @@ from pyspark.sql import functions as F
 from shelfrank.operators import factorization as fz
 from shelfrank.operators.blocks import block_count, item_axis, user_blocks
 from shelfrank.plans.preparation import rating_matrix
-from shelfrank.session import fresh_folder, ship_package, work_folder
+from shelfrank.session import (
+    fresh_folder,
+    path_exists,
+    path_version,
+    ship_package,
+    work_folder,
+)
+from shelfrank.sources.tables import CATALOG, RATINGS, table_path
 
 _MATRICES: dict = {}
 _FITS: dict = {}
 
 
 def matrix(spark: SparkSession, data_dir: str, mode: str):
-    """The mode's default rating matrix (persisted) and its facts, once per session."""
-    key = (spark.sparkContext.applicationId, data_dir, mode)
+    """The mode's default rating matrix (persisted) and its facts.
+
+    It is made once per session for the same files, and anew when they change.
+    """
+    version = tuple(path_version(spark, table_path(data_dir, t)) for t in (RATINGS, CATALOG))
+    key = (spark.sparkContext.applicationId, data_dir, mode, version)
     if key not in _MATRICES:
         ship_package(spark)
         cells = rating_matrix(spark, data_dir, mode).persist()
@@ -60,8 +71,8 @@ def shared_fits(spark: SparkSession, data_dir: str,
         todo.append(((mode, init, rank), spec, memo))
         keys.append(key)
     if todo:
-        group = work_folder(spark, "fit-groups", "+".join(sorted(keys))[:200]) \
-            if len(todo) > 1 else None
+        name = hashlib.sha256("+".join(sorted(keys)).encode()).hexdigest()
+        group = work_folder(spark, "fit-groups", name) if len(todo) > 1 else None
         fitted = fz.fit_many(spark, [spec for _, spec, _ in todo], group_folder=group)
         for (wanted_key, _, memo), result in zip(todo, fitted):
             _FITS[memo] = result
@@ -95,14 +106,14 @@ def random_init_books(spark: SparkSession, data_dir: str) -> DataFrame:
                                           "value"))
 
 
-def _triplets(spark, data_dir, k, fixed_passes=None):
+def _triplets(spark, data_dir, k, tol=1e-11):
     from shelfrank.operators.svd import leading_triplets
     cells, facts = matrix(spark, data_dir, "book")
     if facts.cells == 0:
         raise ValueError("the rating matrix is empty")
     axis = item_axis(spark, cells, k + 10)
     blocks = user_blocks(cells, axis, block_count(facts.cells)).persist()
-    trip = leading_triplets(spark, blocks, axis, facts.n, k, fixed_passes=fixed_passes)
+    trip = leading_triplets(spark, blocks, axis, facts.n, k, tol=tol)
     return axis, trip, facts
 
 
@@ -113,13 +124,14 @@ def svd_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return triplet_rows(spark, axis, trip)
 
 
-# Passes of subspace iteration for the approximate singular values.
-APPROX_PASSES = 4
+# Relative residual at which the approximate singular triplets are good enough. A
+# squared singular value is off by no more than that, so the value itself by half.
+APPROX_RESIDUAL = 0.01
 
 
 def randomized_svd_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate leading singular values from a few passes of subspace iteration."""
-    _, trip, _ = _triplets(spark, data_dir, 15, fixed_passes=APPROX_PASSES)
+    """Approximate leading singular values within half a percent of an exact one."""
+    _, trip, _ = _triplets(spark, data_dir, 15, tol=APPROX_RESIDUAL)
     return spark.createDataFrame([(k, float(s)) for k, s in enumerate(trip.sigma)],
                                  "k int, sigma double")
 
@@ -259,12 +271,8 @@ def predicted_scores_books(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_rank(spark: SparkSession, mode: str, max_rank: int) -> int:
     """The stored automatic rank of a mode; drawn from 1..max_rank and stored if none."""
     path = work_folder(spark, "ranks", mode)
-    try:
-        row = spark.read.parquet(path).first()
-    except Exception:
-        row = None
-    if row is not None:
-        return int(row["rank"])
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return int(spark.read.parquet(path).first()["rank"])
     if max_rank < 1:
         raise ValueError(f"no rank below m*n/(m+n) exists for the {mode} matrix")
     rank = random.SystemRandom().randint(1, max_rank)
@@ -292,19 +300,21 @@ def refit_from(spark: SparkSession, cells: DataFrame, previous: fz.FitResult,
                ) -> fz.FitResult:
     """Refit a grown matrix starting from a previous fit's factors.
 
-    Items and users already in the previous fit start from their factors;
-    new ones start from the seeded uniform draw of the new matrix's range.
+    Items and users already in the previous fit start from their factors; new ones
+    start from the seeded uniform draw of the new matrix's range. So do those whose
+    factors are all zero, which the updates could never change.
     """
     facts = fz.matrix_facts(cells)
     r = previous.rank
     axis = item_axis(spark, cells, r)
     old = {label: i for i, label in enumerate(previous.axis.labels)}
     fresh = fz.random_item_factors(axis, r, facts.low, facts.high, seed)
-    W0 = np.array([previous.W[old[label]] if label in old else fresh[i]
+    W0 = np.array([previous.W[old[label]] if label in old and previous.W[old[label]].any() else fresh[i]
                    for i, label in enumerate(axis.labels)])
     users = cells.select("user_id").distinct()
     H0 = (users.join(previous.user_factors(), "user_id", "left")
-          .select("user_id", F.coalesce(F.col("h"), fz.random_user_factors(
+          .select("user_id", F.coalesce(
+              F.when(F.exists("h", lambda x: x != 0), F.col("h")), fz.random_user_factors(
               r, facts.low, facts.high, seed)).alias("h")))
     return fz.fit(spark, cells, rank=r, init="random", max_iter=max_iter, seed=seed,
                   facts=facts, start=(W0, H0))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.functions.ratings import rating_sum
 from shelfrank.operators import catalog as cat
 from shelfrank.operators import matrix as mx
 from shelfrank.operators import popularity as pop
@@ -91,7 +92,7 @@ def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     valid, catalog = valid_and_catalog(spark, data_dir)
     pairs = valid.groupBy("user_id", "isbn").agg(
-        F.count(F.lit(1)).alias("cnt"), F.sum("rating").alias("total"),
+        F.count(F.lit(1)).alias("cnt"), rating_sum().alias("total"),
         F.count_if(F.col("rating") == 0).alias("zeros"))
     listings = cat.listing_counts(catalog).withColumnRenamed("isbn", "_isbn")
     joined = pairs.join(listings, pairs["isbn"].eqNullSafe(listings["_isbn"]))
@@ -100,7 +101,7 @@ def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("total") * F.col("listings")).alias("_total"),
         F.sum(F.col("zeros") * F.col("listings")).alias("num_zero"))
     return per_user.select("user_id", "num_rating",
-                           (F.col("_total") / F.col("num_rating")).alias("avg_rating"),
+                           (F.col("_total").cast("double") / F.col("num_rating")).alias("avg_rating"),
                            "num_zero")
 
 

@@ -125,6 +125,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def path_version(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and times of the files at a path; it changes when they do."""
+    fs, hpath = _hadoop_path(spark, path)
+    return tuple(sorted((s.getPath().getName(), s.getLen(), s.getModificationTime())
+                        for s in fs.listStatus(hpath)))
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
     fs, hpath = _hadoop_path(spark, path)

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.ratings import is_integer_rating, rating_value
+from shelfrank.functions.ratings import is_integer_rating, rating_sum, rating_value
 from shelfrank.operators import catalog as cat
 from shelfrank.operators import matrix as mx
 from shelfrank.operators import popularity as pop
@@ -29,7 +29,7 @@ from shelfrank.session import child_names
 from shelfrank.sources.tables import RATINGS_SCHEMA
 
 FILES_PER_BATCH = 1
-LATENESS = "60 days"
+LATENESS = "62 days"
 
 
 def feed(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -126,12 +126,12 @@ def item_stats(spark: SparkSession, landing: str, catalog: DataFrame, mode: str,
     key = cat.item_column(mode)
     joined = _joined_stream(spark, landing, catalog, [key])
     counts = (joined.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("item"))
-              .agg(F.count(F.lit(1)).alias("num_rating"), F.sum("rating").alias("total")))
+              .agg(F.count(F.lit(1)).alias("num_rating"), rating_sum().alias("total")))
     run(counts, _batch_writer(f"{folder}/updates"), f"{folder}/checkpoint", "update",
         stop_after_batches)
     current = newest_per_key(batches(spark, f"{folder}/updates"), ["item"])
     return current.select("item", "num_rating",
-                          (F.col("total") / F.col("num_rating")).alias("avg_rating"))
+                          (F.col("total").cast("double") / F.col("num_rating")).alias("avg_rating"))
 
 
 def active_users(spark: SparkSession, landing: str, catalog: DataFrame, folder: str,
@@ -156,7 +156,7 @@ def popular_list(spark: SparkSession, landing: str, catalog: DataFrame, folder:
     """
     joined = _joined_stream(spark, landing, catalog, ["title"])
     counts = (joined.where(F.col("title").isNotNull()).groupBy(F.col("title").alias("item"))
-              .agg(F.count(F.lit(1)).alias("num_rating"), F.sum("rating").alias("total")))
+              .agg(F.count(F.lit(1)).alias("num_rating"), rating_sum().alias("total")))
     shown = cat.representatives(catalog, "book")
     totals_root, list_path = f"{folder}/totals", f"{folder}/list"
 
@@ -165,14 +165,16 @@ def popular_list(spark: SparkSession, landing: str, catalog: DataFrame, folder:
         previous = [n for n in child_names(spark, totals_root)
                     if n.startswith("batch=") and n < f"batch={batch_id:08d}"
                     and path_exists(spark, f"{totals_root}/{n}/_SUCCESS")]
+        batch = batch.persist()  # read twice below; the state is updated once
         merged = batch.select("item", "num_rating", "total")
         if previous:
             old = spark.read.parquet(f"{totals_root}/{previous[-1]}")
             merged = old.join(merged, "item", "left_anti").unionByName(merged)
         path = f"{totals_root}/batch={batch_id:08d}"
         merged.write.mode("overwrite").parquet(path)
+        batch.unpersist()
         stats = spark.read.parquet(path).select(
-            "item", "num_rating", (F.col("total") / F.col("num_rating")).alias("avg_rating"))
+            "item", "num_rating", (F.col("total").cast("double") / F.col("num_rating")).alias("avg_rating"))
         ranked = pop.top_rated(pop.well_supported(stats, min_popular_ratings), k)
         listed = shown.join(F.broadcast(ranked), "item").select(
             "position", "isbn", "title", "author", "publisher", "num_rating", "avg_rating")
@@ -195,7 +197,7 @@ def rating_matrix(spark: SparkSession, landing: str, catalog: DataFrame, mode: s
     key = cat.item_column(mode)
     joined = _joined_stream(spark, landing, catalog, [key])
     totals = (joined.groupBy("user_id", F.col(key).alias("item"))
-              .agg(F.count(F.lit(1)).alias("cnt"), F.sum("rating").alias("total")))
+              .agg(F.count(F.lit(1)).alias("cnt"), rating_sum().alias("total")))
     run(totals, _batch_writer(f"{folder}/updates"), f"{folder}/checkpoint", "update",
         stop_after_batches)
     current = newest_per_key(batches(spark, f"{folder}/updates"), ["user_id", "item"])

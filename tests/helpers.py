@@ -55,14 +55,21 @@ def dense(cells: pd.DataFrame):
     return V, items, users
 
 
+def gradient_step(matrix, left, right):
+    """One multiplicative update of ``right``, written as the gradient step it stands
+    for: each entry moves against its gradient at the rate entry / denominator."""
+    pull = left.T @ matrix
+    push = left.T @ left @ right + 1e-9
+    return right - right / push * (push - pull)
+
+
 def numpy_fit(V, W, H, steps, tol=1e-4):
+    """Factors after some steps, with (movement, squared error) of each step."""
     trace = []
-    for _ in range(steps):
-        Hn = H * (W.T @ V) / (W.T @ W @ H + 1e-9)
-        Wn = W * (V @ Hn.T) / (W @ Hn @ Hn.T + 1e-9)
-        delta = np.linalg.norm(H - Hn) + np.linalg.norm(W - Wn)
-        H, W = Hn, Wn
-        trace.append((delta, float(((V - W @ H) ** 2).sum())))
-        if delta < tol:
-            break
+    while len(trace) < steps and (not trace or trace[-1][0] >= tol):
+        before = W, H
+        H = gradient_step(V, W, H)
+        W = gradient_step(V.T, H.T, W.T).T
+        moved = sum(np.sqrt(np.square(a - b).sum()) for a, b in zip(before, (W, H), strict=True))
+        trace.append((moved, float(np.square(V - W @ H).sum())))
     return W, H, trace
