@@ -33,7 +33,7 @@ from shelfrank.sources.tables import table_path
 
 WINDOW_WORDS = 35
 RUN_WORDS = 12
-COMMON = 10_000
+COMMON = 50_000  # strings in a bucket that one task can hold
 _PLACE_BITS = np.uint64(26)
 ROW = ["id_key", "text_key"]
 
