@@ -34,6 +34,7 @@ from shelfrank.sources.tables import table_path
 WINDOW_WORDS = 35
 RUN_WORDS = 12
 COMMON = 50_000  # strings in a bucket that one task can hold
+NO_ID = -(2**63)  # stands for a null id in keys
 _PLACE_BITS = np.uint64(26)
 ROW = ["id_key", "text_key"]
 
@@ -216,10 +217,9 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     """Each document's kept words: (doc_id, n_words, n_removed, kept)."""
     ship_package(documents.sparkSession)
     texts = documents.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id_key"),
-        F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"),
-        F.col("doc_id").cast("long").alias("doc_id"))
-    spans = (repeated_spans(texts.drop("doc_id"), window).groupBy(*ROW)
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id_key"),
+        F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
+    spans = (repeated_spans(texts, window).groupBy(*ROW)
              .agg(F.collect_set(F.struct("first", "last")).alias("spans")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,7 +238,9 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
                     pa.array(total - left), pa.array(text, type=pa.binary()).cast(pa.string())],
                     names=["doc_id", "n_words", "n_removed", "kept"])
 
-    return (texts.join(spans, ROW, "left").select("doc_id", "text", "spans")
+    # The same columns of the texts as in the joins before, so that they are dealt once.
+    doc_id = F.nullif("id_key", F.lit(NO_ID)).alias("doc_id")
+    return (texts.join(spans, ROW, "left").select(doc_id, "text", "spans")
             .mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string"))
 
 
