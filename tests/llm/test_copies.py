@@ -47,7 +47,7 @@ def ngrams(text, n):
     return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)}
 
 
-@pytest.mark.parametrize(("n", "percent", "block"), [(3, 90, 16_000), (5, 80, 16_000), (3, 80, 2)])
+@pytest.mark.parametrize(("n", "percent", "block"), [(3, 90, 4_000), (5, 80, 4_000), (3, 80, 2)])
 def test_near_copies(spark, monkeypatch, n, percent, block):
     monkeypatch.setattr(ngram_join, "BLOCK_SETS", block)
     rows = documents(seed=2, count=90)
