@@ -2,7 +2,7 @@
 
 A word is a longest run of bytes other than the space and the control
 characters 0x09 to 0x0D. Texts are read straight from the Arrow buffers, a
-few megabytes at a time, so memory follows the longest single text and not
+few hundred kilobytes at a time, so memory follows the longest single text and not
 the size of a batch. Words and byte n-grams are named by 64-bit hashes that
 come from one running sum over the bytes.
 """
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
