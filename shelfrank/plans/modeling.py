@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import factorization as fz
+from shelfrank.operators import matrix as mx
+from shelfrank.operators import validation as val
 from shelfrank.operators.blocks import block_count, item_axis, user_blocks
 from shelfrank.plans.preparation import rating_matrix
 from shelfrank.session import (
@@ -28,22 +30,27 @@ from shelfrank.session import (
     ship_package,
     work_folder,
 )
+from shelfrank.sources import tables
 from shelfrank.sources.tables import CATALOG, RATINGS, table_path
 
 _MATRICES: dict = {}
 _FITS: dict = {}
 
 
-def matrix(spark: SparkSession, data_dir: str, mode: str):
-    """The mode's default rating matrix (persisted) and its facts.
+def matrix(spark: SparkSession, data_dir: str, mode: str,
+           min_user_ratings: int = mx.MIN_USER_RATINGS,
+           min_item_ratings: int = mx.MIN_ITEM_RATINGS):
+    """The mode's rating matrix for the given thresholds (persisted) and its facts.
 
     It is made once per session for the same files, and anew when they change.
     """
     version = tuple(path_version(spark, table_path(data_dir, t)) for t in (RATINGS, CATALOG))
-    key = (spark.sparkContext.applicationId, data_dir, mode, version)
+    key = (spark.sparkContext.applicationId, data_dir, mode, version, min_user_ratings,
+           min_item_ratings)
     if key not in _MATRICES:
         ship_package(spark)
-        cells = rating_matrix(spark, data_dir, mode).persist()
+        cells = rating_matrix(spark, data_dir, mode, min_user_ratings,
+                              min_item_ratings).persist()
         _MATRICES[key] = (cells, fz.matrix_facts(cells))
     return _MATRICES[key]
 
@@ -55,13 +62,21 @@ def fit_key(mode: str, spec: fz.FitSpec, facts: fz.MatrixFacts) -> str:
 
 
 def shared_fits(spark: SparkSession, data_dir: str,
-                wanted: list[tuple[str, str, int]]) -> list[fz.FitResult]:
-    """Fits for (mode, init, rank) settings, computed together when missing."""
+                wanted: list[tuple[str, str, int | None]],
+                max_iter: int = fz.DEFAULT_MAX_ITER, tol: float = fz.DEFAULT_TOL,
+                min_user_ratings: int = mx.MIN_USER_RATINGS,
+                min_item_ratings: int = mx.MIN_ITEM_RATINGS) -> list[fz.FitResult]:
+    """Fits for (mode, init, rank) settings, computed together when missing.
+
+    The other settings hold for all of them. Where the rank is None, the mode's
+    stored rank is used, or one is drawn and stored.
+    """
     results: dict = {}
     todo, keys = [], []
     for mode, init, rank in wanted:
-        cells, facts = matrix(spark, data_dir, mode)
-        spec = fz.FitSpec(cells, rank=rank, init=init, facts=facts)
+        cells, facts = matrix(spark, data_dir, mode, min_user_ratings, min_item_ratings)
+        used = stored_rank(spark, mode, rank_bound(facts)) if rank is None else rank
+        spec = fz.FitSpec(cells, rank=used, init=init, max_iter=max_iter, tol=tol, facts=facts)
         key = fit_key(mode, spec, facts)
         memo = (spark.sparkContext.applicationId, key)
         if memo in _FITS:
@@ -81,8 +96,8 @@ def shared_fits(spark: SparkSession, data_dir: str,
 
 
 def shared_fit(spark: SparkSession, data_dir: str, mode: str, init: str = "nndsvd",
-               rank: int = fz.DEFAULT_RANK) -> fz.FitResult:
-    return shared_fits(spark, data_dir, [(mode, init, rank)])[0]
+               rank: int | None = fz.DEFAULT_RANK, **settings) -> fz.FitResult:
+    return shared_fits(spark, data_dir, [(mode, init, rank)], **settings)[0]
 
 
 # -- starting points and single steps -----------------------------------------
@@ -215,6 +230,11 @@ def nmf_fit_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_rows(spark, data_dir, "book", "nndsvd")
 
 
+def nmf_fit_auto_rank_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book fit with the stored automatic rank, drawn and stored if there is none."""
+    return _fit_rows(spark, data_dir, "book", "nndsvd", rank=None)
+
+
 def nmf_fit_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_rows(spark, data_dir, "author", "nndsvd")
 
@@ -268,6 +288,12 @@ def predicted_scores_books(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- automatic rank ------------------------------------------------------------
 
 
+def rank_bound(facts: fz.MatrixFacts) -> int:
+    """The largest rank below m*n/(m+n)."""
+    m, n = facts.m, facts.n
+    return (m * n - 1) // (m + n) if m + n > 0 else 0
+
+
 def stored_rank(spark: SparkSession, mode: str, max_rank: int) -> int:
     """The stored automatic rank of a mode; drawn from 1..max_rank and stored if none."""
     path = work_folder(spark, "ranks", mode)
@@ -286,9 +312,8 @@ def auto_rank_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for mode in ("book", "author"):
         _, facts = matrix(spark, data_dir, mode)
-        m, n = facts.m, facts.n
-        max_rank = (m * n - 1) // (m + n) if m + n > 0 else 0
-        rows.append((mode, int(max_rank), stored_rank(spark, mode, max_rank)))
+        max_rank = rank_bound(facts)
+        rows.append((mode, max_rank, stored_rank(spark, mode, max_rank)))
     return spark.createDataFrame(rows, "mode string, max_rank long, rank long")
 
 
@@ -296,8 +321,8 @@ def auto_rank_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refit_from(spark: SparkSession, cells: DataFrame, previous: fz.FitResult,
-               max_iter: int = fz.DEFAULT_MAX_ITER, seed: int = fz.DEFAULT_SEED
-               ) -> fz.FitResult:
+               max_iter: int = fz.DEFAULT_MAX_ITER, seed: int = fz.DEFAULT_SEED,
+               tol: float = fz.DEFAULT_TOL) -> fz.FitResult:
     """Refit a grown matrix starting from a previous fit's factors.
 
     Items and users already in the previous fit start from their factors; new ones
@@ -317,4 +342,20 @@ def refit_from(spark: SparkSession, cells: DataFrame, previous: fz.FitResult,
               F.when(F.exists("h", lambda x: x != 0), F.col("h")), fz.random_user_factors(
               r, facts.low, facts.high, seed)).alias("h")))
     return fz.fit(spark, cells, rank=r, init="random", max_iter=max_iter, seed=seed,
-                  facts=facts, start=(W0, H0))
+                  tol=tol, facts=facts, start=(W0, H0))
+
+
+# Factor movement per step below which a refreshed fit is good enough.
+REFRESH_TOL = 1e-3
+
+
+def nmf_refit_after_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the book matrix without the newest quarter of arrivals, then refresh it
+    with the whole feed, starting from those factors."""
+    raw = tables.ratings(spark, data_dir)
+    newest = raw.agg(F.max(F.date_trunc("quarter", "received_at"))).first()[0]
+    earlier = val.valid_ratings(raw.where(F.col("received_at") < F.lit(newest)))
+    old_cells = mx.rating_cells(earlier, tables.catalog(spark, data_dir), "book").persist()
+    previous = fz.fit(spark, old_cells, init="random", tol=REFRESH_TOL)
+    cells, _ = matrix(spark, data_dir, "book")
+    return refit_from(spark, cells, previous, tol=REFRESH_TOL).factor_rows()

@@ -131,12 +131,16 @@ def user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_title_raters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct readers per title (HyperLogLog++, 1% relative error)."""
+    """Approximate distinct readers per title (HyperLogLog, standard error 0.8%).
+
+    Readers are sketched per ISBN before any shuffle; only the sketches meet the
+    catalog and are merged per title.
+    """
     valid, catalog = valid_and_catalog(spark, data_dir)
-    pairs = valid.select("user_id", "isbn").distinct()
-    joined = cat.join_catalog(pairs, catalog, ["title"]).where(F.col("title").isNotNull())
+    sketches = valid.groupBy("isbn").agg(F.hll_sketch_agg("user_id", 14).alias("readers"))
+    joined = cat.join_catalog(sketches, catalog, ["title"]).where(F.col("title").isNotNull())
     return joined.groupBy(F.col("title").alias("item")).agg(
-        F.approx_count_distinct("user_id", 0.01).cast("long").alias("approx_users"))
+        F.hll_sketch_estimate(F.hll_union_agg("readers")).alias("approx_users"))
 
 
 # -- activity filters and the matrix -----------------------------------------
@@ -149,7 +153,7 @@ def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _frequent(spark, data_dir, mode):
     valid, catalog = valid_and_catalog(spark, data_dir)
-    totals = mx.user_item_totals(valid, catalog, mode)
+    totals = mx.user_item_totals(valid, catalog, mode).checkpoint()
     return mx.frequent_items(totals, mx.active_users(totals))
 
 
@@ -242,3 +246,11 @@ def popular_list_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the popular-titles list, replacing the stored list entirely."""
     path = work_folder(spark, "tables", POPULAR_LIST_TABLE)
     return write_table(popular_books(spark, data_dir), path).orderBy("position")
+
+
+def reader_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who reads what, by country of the reader profiles."""
+    valid, catalog = valid_and_catalog(spark, data_dir)
+    totals = mx.user_item_totals(valid, catalog, "book").checkpoint()
+    return pop.reader_segments(tables.readers(spark, data_dir), tables.ratings(spark, data_dir),
+                               totals, mx.MIN_USER_RATINGS, mx.MIN_ITEM_RATINGS)
