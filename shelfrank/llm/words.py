@@ -9,7 +9,7 @@ come from one running sum over the bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -143,6 +143,22 @@ def words_of(piece: Piece, fold_case: bool = False) -> Words:
     return Words(starts, ends, hashes, np.searchsorted(starts, piece.bounds))
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def released(run: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """The task function ``run``, giving freed Arrow memory back once it has ended.
+
+    Spark keeps idle Python workers for later tasks. What their memory pools hold would
+    otherwise count against the executor while it runs joins and shuffles.
+    """
+    def task(batches: Batches) -> Batches:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return task
+
+
 def per_row(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sums of values by row, where row i holds values[bounds[i]:bounds[i + 1]]."""
     sums = np.zeros(len(values) + 1, dtype=values.dtype)
