@@ -71,28 +71,32 @@ def shared_fits(spark: SparkSession, data_dir: str,
     The other settings hold for all of them. Where the rank is None, the mode's
     stored rank is used, or one is drawn and stored.
     """
-    results: dict = {}
-    todo, keys = [], []
+    named = []
     for mode, init, rank in wanted:
         cells, facts = matrix(spark, data_dir, mode, min_user_ratings, min_item_ratings)
         used = stored_rank(spark, mode, rank_bound(facts)) if rank is None else rank
-        spec = fz.FitSpec(cells, rank=used, init=init, max_iter=max_iter, tol=tol, facts=facts)
-        key = fit_key(mode, spec, facts)
-        memo = (spark.sparkContext.applicationId, key)
-        if memo in _FITS:
-            results[(mode, init, rank)] = _FITS[memo]
-            continue
-        spec.folder = work_folder(spark, "fits", key)
-        todo.append(((mode, init, rank), spec, memo))
-        keys.append(key)
+        named.append((mode, fz.FitSpec(cells, rank=used, init=init, max_iter=max_iter, tol=tol,
+                                       facts=facts)))
+    return stored_fits(spark, named)
+
+
+def stored_fits(spark: SparkSession, named: list[tuple[str, fz.FitSpec]]) -> list[fz.FitResult]:
+    """The fits of named matrices, each stored by its name, settings and matrix content.
+
+    Those not stored yet are computed together. Every spec must hold its matrix's facts.
+    """
+    session = spark.sparkContext.applicationId
+    keys = [fit_key(name, spec, spec.facts) for name, spec in named]
+    todo = {key: spec for key, (_, spec) in sorted(zip(keys, named), key=lambda pair: pair[0])
+            if (session, key) not in _FITS}
     if todo:
-        name = hashlib.sha256("+".join(sorted(keys)).encode()).hexdigest()
+        for key, spec in todo.items():
+            spec.folder = work_folder(spark, "fits", key)
+        name = hashlib.sha256("+".join(todo).encode()).hexdigest()
         group = work_folder(spark, "fit-groups", name) if len(todo) > 1 else None
-        fitted = fz.fit_many(spark, [spec for _, spec, _ in todo], group_folder=group)
-        for (wanted_key, _, memo), result in zip(todo, fitted):
-            _FITS[memo] = result
-            results[wanted_key] = result
-    return [results[w] for w in wanted]
+        fitted = fz.fit_many(spark, list(todo.values()), group_folder=group)
+        _FITS.update({(session, key): fit for key, fit in zip(todo, fitted, strict=True)})
+    return [_FITS[session, key] for key in keys]
 
 
 def shared_fit(spark: SparkSession, data_dir: str, mode: str, init: str = "nndsvd",
