@@ -1,16 +1,17 @@
 """Benchmark decontamination by templates, which also finds re-parameterised questions.
 
 Words become template tokens: numbers, units behind a number, and capitalised words
-turn into typed placeholders, all others are lower-cased and lose outer punctuation.
-A document holds an item if windows of their templates match, one after another at
+turn into typed placeholders, all others lose their case and outer punctuation. Two
+words match if their tokens are equal or if they are the same word in any case, so that
+a copy in capitals or in small letters is found as well. A document holds an item if windows of their templates match, one after another at
 the same distance, over most of the item, and if the slots agree: wherever the item
 repeats a number, name or unit, the document repeats whatever stands in its place.
 
-Each window of the benchmark is looked up by its longest plain word, so that only
-words of the documents are joined, and templates are made and compared where one
-matches. The benchmark is broadcast in shares of a fixed number of windows.
+Each window of the benchmark is looked up by its longest plain word, or by its longest
+word if it has no plain one, so that only words of the documents are joined, and
+templates are made and compared where one matches. The benchmark is broadcast in shares of a fixed number of windows.
 
-Items without plain words can't be found. Null texts hold and match nothing. Repeated
+Where a window has no plain word, only that longest word's own copies are found. Null texts hold and match nothing. Repeated
 items and rows are reported once.
 """
 
@@ -42,7 +43,8 @@ def words_of(text: Column) -> Column:
 
 
 def plain(word: Column) -> Column:
-    return F.lower(F.btrim(word, F.lit(MARKS)))
+    """A word without outer marks, the same for all its cases (also of ß and final sigma)."""
+    return F.upper(F.lower(F.btrim(word, F.lit(MARKS))))
 
 
 def slot(word: Column) -> Column:
@@ -51,31 +53,31 @@ def slot(word: Column) -> Column:
             .when(word.rlike(r"^[^\p{L}\d]*\p{Lu}[\p{Ll}'’-]*[^\p{L}\d]*$"), F.lit("<name>")))
 
 
-def template(words: Column) -> Column:
-    """Template tokens of an array of words."""
-    def token(word, i):
-        after_number = (i > 0) & (slot(F.get(words, i - 1)) == "<number>")
-        unit = F.coalesce(after_number, F.lit(False)) & plain(word).isin(UNITS)
-        return F.coalesce(F.when(unit, F.lit("<unit>")), slot(word), plain(word))
-
-    return F.transform(words, token)
+def token(words: Column, i: Column) -> Column:
+    """The template token of one word of an array."""
+    word = F.get(words, i)
+    after_number = (i > 0) & (slot(F.get(words, i - 1)) == "<number>")
+    unit = F.coalesce(after_number, F.lit(False)) & plain(word).isin([u.upper() for u in UNITS])
+    return F.coalesce(F.when(unit, F.lit("<unit>")), slot(word), plain(word))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Windows of each item's template, with the longest plain word as their anchor."""
+    """Windows of each item's words and tokens, with the word to look them up by."""
     items = (benchmark.where(F.col("text").isNotNull() & (F.btrim("text") != ""))
              .select("item_id", words_of(F.col("text")).alias("words")).distinct())
     size = F.least(F.size("words"), F.lit(WINDOW_WORDS))
     windows = items.select(
         "item_id", F.size("words").alias("item_words"), size.alias("size"),
         F.posexplode(F.transform(F.sequence(F.lit(1), F.size("words") - size + 1),
-                                 lambda at: F.slice("words", at, size))).alias("at", "window"))
-    tokens = windows.withColumn("tokens", template(F.col("window")))
-    anchors = F.transform("tokens", lambda token, i: F.struct(
-        F.when(token.startswith("<"), 0).otherwise(F.length(token)).alias("letters"),
-        (-i).alias("place"), token.alias("word")))
+                                 lambda at: F.slice("words", at, size))).alias("at", "words"))
+    tokens = windows.withColumn("window", F.transform("words", lambda word, i: F.struct(
+        i.alias("i"), plain(word).alias("asked"), token(F.col("words"), i).alias("token"))))
+    anchors = F.transform("window", lambda word: F.struct(
+        (~word["token"].startswith("<") & (word["asked"] != "")).alias("plain"),
+        F.length(word["asked"]).alias("letters"), (-word["i"]).alias("place"),
+        word["asked"].alias("word")))
     return (tokens.withColumn("best", F.array_max(anchors)).where(F.col("best.letters") > 0)
-            .select("item_id", "item_words", "size", "at", "window", "tokens",
+            .select("item_id", "item_words", "size", "at", "window",
                     F.col("best.word").alias("anchor"), (-F.col("best.place")).alias("place")))
 
 
@@ -94,25 +96,26 @@ def _held_items(documents: DataFrame, benchmark: DataFrame, least_share: float)
     """The same for each text of a document id, with the text's hash."""
     windows = benchmark_windows(benchmark).persist()
     shares = max(1, math.ceil(windows.count() / SHARE_WINDOWS))
-    least = windows.agg(F.min(F.length("anchor"))).first()[0] or 1
     texts = documents.select(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_key"),
                              words_of(F.col("text")).alias("words"))
     words = (texts.select("*", F.posexplode("words").alias("found", "word"))
-             .where(F.length("word") >= least).withColumn("anchor", plain(F.col("word"))))
+             .withColumn("anchor", plain(F.col("word"))))
     part = F.pmod(F.xxhash64("item_id", "at"), F.lit(shares))
     start = F.col("found") - F.col("place")
     matches = reduce(DataFrame.unionByName, [
         words.join(F.broadcast(windows.where(part == i)), "anchor")
         .where((start >= 0) & (start + F.col("size") <= F.size("words")))
-        .select("doc_id", "text_key", "item_id", "item_words", "at", "tokens", "window",
+        .select("doc_id", "text_key", "item_id", "item_words", "at", "window",
                 (start - F.col("at")).alias("distance"),
                 F.slice("words", start + 1, F.col("size")).alias("here")) for i in range(shares)])
-    # Templates are compared inside explode: as a filter, the test would move into the
+    # Words are compared inside explode: as a filter, the test would move into the
     # join, which would then copy a document's words for each of them.
-    pairs = F.explode(F.when(template(F.col("here")) == F.col("tokens"), F.transform(
-        "tokens", lambda token, i: F.struct(
-            (F.col("at") + i).alias("place"), token.startswith("<").alias("slot"),
-            plain(F.get("window", i)).alias("asked"), plain(F.get("here", i)).alias("given")))))
+    here = F.col("here")
+    same = F.forall("window", lambda word: (plain(F.get(here, word["i"])) == word["asked"]) | (
+        word["token"].startswith("<") & (token(here, word["i"]) == word["token"])))
+    pairs = F.explode(F.when(same, F.transform("window", lambda word: F.struct(
+        (F.col("at") + word["i"]).alias("place"), word["token"].startswith("<").alias("slot"),
+        word["asked"], plain(F.get(here, word["i"])).alias("given")))))
     row = ["doc_id", "text_key", "item_id", "item_words", "distance"]
     words_held = matches.select(*row, pairs.alias("pair")).select(*row, "pair.*").distinct()
     slots = F.when(F.col("slot"), F.struct("asked", "given"))

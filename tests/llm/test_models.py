@@ -97,3 +97,16 @@ def test_reparameterised_questions(spark):
     clean = decontamination.clean_documents(frame, items)
     assert clean.columns == frame.columns and {r["doc_id"] for r in clean.collect()} == {2, 3, 4, 5}
     assert decontamination.leaks(frame, items.limit(0)).count() == 0
+
+
+def test_copies_in_any_case(spark):
+    # Made-up questions: short sentences, one-letter words, and one without plain words.
+    texts = ["A fox ran. Then Otto saw a hen. The hen hid. Was Otto near Große Straße?",
+             "Otto Lives In Old Rome With Seven Hens"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    copies = [change(f"before it {t} after it") for t in texts
+              for change in (str, str.upper, str.lower, str.title)]
+    frame = spark.createDataFrame([(i, t, "en", "", 0) for i, t in enumerate(copies)], SCHEMA)
+    found = {(r["doc_id"], r["item_id"], r["share"], r["changed_slots"])
+             for r in decontamination.leaks(frame, items).collect()}
+    assert found == {(i, i // 4, 1.0, 0) for i in range(8)}
