@@ -5,7 +5,10 @@ turn into typed placeholders, all others lose their case and outer punctuation.
 words match if their tokens are equal or if they are the same word in any case, so that
 a copy in capitals or in small letters is found as well. A document holds an item if windows of their templates match, one after another at
 the same distance, over most of the item, and if the slots agree: wherever the item
-repeats a number, name or unit, the document repeats whatever stands in its place.
+repeats a number, name or unit, the document repeats whatever stands in its place. If
+it keeps the item's own word in some of these places and changes others, only the
+changed ones don't count as held. If it keeps none and fills them differently, it asks
+something else.
 
 Each window of the benchmark is looked up by its longest plain word, or by its longest
 word if it has no plain one, so that only words of the documents are joined, and
@@ -117,16 +120,20 @@ def _held_items(documents: DataFrame, benchmark: DataFrame, least_share: float)
         (F.col("at") + word["i"]).alias("place"), word["token"].startswith("<").alias("slot"),
         word["asked"], plain(F.get(here, word["i"])).alias("given")))))
     row = ["doc_id", "text_key", "item_id", "item_words", "distance"]
-    words_held = matches.select(*row, pairs.alias("pair")).select(*row, "pair.*").distinct()
-    slots = F.when(F.col("slot"), F.struct("asked", "given"))
-    aligned = words_held.groupBy(*row).agg(
-        F.collect_set("place").alias("places"),
-        F.count_distinct(slots).alias("fillings"),
-        F.count_distinct(F.when(F.col("slot"), F.col("asked"))).alias("asked"),
-        F.sum((F.col("asked") != F.col("given")).cast("int")).alias("changed"))
+    changed = F.col("asked") != F.col("given")
+    fillings = (matches.select(*row, pairs.alias("pair")).select(*row, "pair.*")
+                .groupBy(*row, "slot", "asked").agg(
+                    F.collect_set("place").alias("places"),
+                    F.collect_set(F.when(~changed, F.col("place"))).alias("kept"),
+                    F.collect_set(F.when(changed, F.col("place"))).alias("changed"),
+                    (F.min("given") == F.max("given")).alias("agree")))
+    aligned = fillings.groupBy(*row).agg(
+        F.flatten(F.collect_list(F.when(F.col("agree"), F.col("places"))
+                                 .otherwise(F.col("kept")))).alias("places"),
+        F.every(F.col("agree") | (F.size("kept") > 0)).alias("agree"),
+        F.sum(F.size("changed")).alias("changed"))
     share = F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.col("item_words")
-    return (aligned.where(F.col("fillings") == F.col("asked"))
-            .groupBy("doc_id", "text_key", "item_id", "item_words")
+    return (aligned.where("agree").groupBy("doc_id", "text_key", "item_id", "item_words")
             .agg(share.alias("share"), F.sum("changed").alias("changed_slots"))
             .where(F.col("share") >= least_share))
 

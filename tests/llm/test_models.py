@@ -110,3 +110,17 @@ def test_copies_in_any_case(spark):
     found = {(r["doc_id"], r["item_id"], r["share"], r["changed_slots"])
              for r in decontamination.leaks(frame, items).collect()}
     assert found == {(i, i // 4, 1.0, 0) for i in range(8)}
+
+
+def test_copies_with_one_changed_name_or_number(spark):
+    # A made-up question that repeats a name and a number.
+    question = ("The baker sells 12 loaves before noon and keeps some for later. The baker "
+                "then gives 12 more away; how many loaves were baked?")
+    texts = [question.replace("later. The", "later. That"), question.replace("gives 12", "gives 15"),
+             question.replace("sells 12", "sells 14").replace("gives 12", "gives 15")]
+    frame = spark.createDataFrame([(i, t, "en", "", 0) for i, t in enumerate(texts)], SCHEMA)
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    found = {r["doc_id"]: r for r in decontamination.leaks(frame, items).collect()}
+    words = len(question.split())
+    assert set(found) == {0, 1}
+    assert all(r["changed_slots"] == 1 and r["share"] == (words - 1) / words for r in found.values())
