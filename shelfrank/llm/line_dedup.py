@@ -8,11 +8,12 @@ array whose common prefix has at least h lines, which is a run that repeats. All
 the first suffix of an interval (by document id, then line) start a later copy.
 Intervals that overlap merge into maximal runs, and their lines are deleted.
 
-Short runs are left alone: a stretch of 1, 2, 4, 8, ... lines counts if it has at
-least ``min_chars`` characters, and longer runs are made of such stretches. Lines are
-cut at line feeds and compared as they are. A null text stays null. Of rows with the
-same id and text, one is treated as above; the others lose all their lines if the text
-has at least ``min_chars`` characters.
+A stretch of 1, 2, 4, 8, ... lines counts if it has at least ``min_chars`` characters,
+by default however short it is, and longer runs are made of such stretches. Stretches
+without any letter or digit, such as blank lines and closing brackets, give a text its
+form and count from ``WORDLESS_CHARS`` characters. Lines are cut at line feeds and
+compared as they are. A null text stays null. Of rows with the same id and text, one is
+treated as above; the others lose all their lines if the text as a whole counts.
 
 All work is done by DataFrame functions; ranks and copies are found by grouping, so a
 line that very many documents share is counted where it is read.
@@ -22,17 +23,27 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.session import checkpoint_root
 from shelfrank.sources.tables import table_path
 
-MIN_CHARS = 30
+MIN_CHARS = 1
+WORDLESS_CHARS = 30
 RANK_RANGES = 4096
 ROW = ["id_key", "text_key"]
 
 
+def _has_words(text: Column) -> Column:
+    return text.rlike(r"[\p{L}\p{N}]")
+
+
+def _counts(chars: Column, wordy: Column, min_chars: int) -> Column:
+    """Whether a repeated stretch is long enough to be deleted."""
+    return (chars >= min_chars) & (wordy | (chars >= WORDLESS_CHARS))
+
+
 def _first_ranks(lines: DataFrame) -> DataFrame:
     """Ranks of the suffixes whose first line repeats, by that line alone.
 
@@ -53,7 +64,7 @@ def _first_ranks(lines: DataFrame) -> DataFrame:
              .select(F.bitwise_not("line_id").alias("key"), "first",
                      (F.col("below") + F.col("within")).alias("rank")))
     return (lines.withColumn("key", F.bitwise_not("line_id")).join(ranks, "key")
-            .select(*ROW, "line", "chars", "rank",
+            .select(*ROW, "line", "chars", "wordy", "rank",
                     (F.struct(*ROW, "line") != F.col("first")).alias("later")))
 
 
@@ -61,7 +72,8 @@ def _doubled(suffixes: DataFrame, lines: int) -> DataFrame:
     """Ranks over twice as many lines, of the suffixes that still share one."""
     ahead = Window.partitionBy(*ROW).orderBy("line").rangeBetween(lines, lines)
     longer = (suffixes.select(*ROW, "line", "rank", F.first("rank").over(ahead).alias("next"),
-                              (F.col("chars") + F.first("chars").over(ahead)).alias("chars"))
+                              (F.col("chars") + F.first("chars").over(ahead)).alias("chars"),
+                              (F.col("wordy") | F.first("wordy").over(ahead)).alias("wordy"))
               .where(F.col("next").isNotNull()))
     before = Window.partitionBy("rank").orderBy("next").rowsBetween(Window.unboundedPreceding, -1)
     shared = (longer.groupBy("rank", "next")
@@ -70,7 +82,7 @@ def _doubled(suffixes: DataFrame, lines: int) -> DataFrame:
               .where(F.col("size") > 1)
               .select(F.bitwise_not("rank").alias("key"), "next", "first", "new"))
     return (longer.withColumn("key", F.bitwise_not("rank")).join(shared, ["key", "next"])
-            .select(*ROW, "line", "chars", F.col("new").alias("rank"),
+            .select(*ROW, "line", "chars", "wordy", F.col("new").alias("rank"),
                     (F.struct(*ROW, "line") != F.col("first")).alias("later")))
 
 
@@ -79,11 +91,13 @@ def repeated_runs(texts: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     checkpoint_root(texts.sparkSession)
     lines = (texts.select(*ROW, F.posexplode(F.split("text", "\n")).alias("line", "content"))
              .select(*ROW, "line", F.xxhash64("content").alias("line_id"),
-                     F.length("content").cast("long").alias("chars")))
+                     F.length("content").cast("long").alias("chars"),
+                     _has_words(F.col("content")).alias("wordy")))
     suffixes = _first_ranks(lines).checkpoint()
     length, copies = 1, []
     while not suffixes.isEmpty():
-        copies.append(suffixes.where(F.col("later") & (F.col("chars") >= min_chars))
+        long_enough = _counts(F.col("chars"), F.col("wordy"), min_chars)
+        copies.append(suffixes.where(F.col("later") & long_enough)
                       .select(*ROW, "line", (F.col("line") + length).alias("end")))
         suffixes = _doubled(suffixes, length).checkpoint()
         length *= 2
@@ -110,7 +124,8 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> Dat
     lines = F.split("document.text", "\n")
     others = F.filter("lines", lambda _, i: ~F.exists(
         "runs", lambda run: (run["first_line"] <= i) & (i < run["end_line"])))
-    again = (F.col("copy") > 1) & (F.length("document.text") >= min_chars)
+    text = F.col("document.text")
+    again = (F.col("copy") > 1) & _counts(F.length(text), _has_words(text), min_chars)
     kept = (F.when(again, F.array().cast("array<string>"))
             .when(F.col("runs").isNull(), F.col("lines")).otherwise(others))
     same = [F.col(f"document.`{c}`").alias(c) for c in documents.columns

@@ -120,6 +120,14 @@ def test_repeated_lines(spark):
     assert len(repeats) == 3 and sum(r["n_deleted"] == r["n_lines"] for r in repeats) >= 2
 
 
+def test_short_repeated_lines(spark):
+    texts = ["First text\n\nAll rights reserved.\n}", "Second text\n\nAll rights reserved.\nmore\n}",
+             "All rights reserved.", "-" * 40, "-" * 40]
+    frame = spark.createDataFrame([(i, t, "en", "", 0) for i, t in enumerate(texts)], SCHEMA)
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(frame).collect()}
+    assert got == {0: texts[0], 1: "Second text\nmore\n}", 2: "", 3: texts[3], 4: ""}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert substring_dedup.remove_repeats(none).count() == 0
