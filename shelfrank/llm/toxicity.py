@@ -83,6 +83,7 @@ def grams_of(piece: wd.Piece, words: wd.Words):
     sums = wd.Sums(_FOLDED[data])
     new = np.ones(len(words.hashes), dtype=bool)
     new[1:] = words.hashes[1:] != words.hashes[:-1]
+    new[words.bounds[:-1][np.diff(words.bounds) > 0]] = True
     room = np.zeros(size + 1, dtype=np.int64)  # bytes left in the word at each of its bytes
     lengths = (words.ends - words.starts)[new]
     at = np.repeat(words.starts[new] - (np.cumsum(lengths) - lengths), lengths)

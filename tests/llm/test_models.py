@@ -43,6 +43,12 @@ def test_toxicity_sees_misspelt_words_in_long_texts():
     assert hidden[0] > hidden[1] and hidden[2] <= 0.5
 
 
+def test_toxicity_does_not_depend_on_the_row_before():
+    model = toxicity.ToxicityModel(np.ones(1 << toxicity.TABLE_BITS), 0.0)
+    scores = model.score(pa.array(["grumblewort", "grumblewort", "", "grumblewort w1"]))
+    assert scores[0] == scores[1] == scores[3] > scores[2]
+
+
 def test_one_class_or_no_labels():
     for module in (quality_model, toxicity):
         assert module.train([], np.zeros(0)).score(pa.array(["a"]))[0] == 0.5
