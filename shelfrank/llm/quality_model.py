@@ -24,6 +24,7 @@ from shelfrank.sources.tables import table_path
 
 TABLE_BITS = 20
 SCALE = 8.0
+GOOD_FROM = 0.7
 
 # Character kinds of a word's shape: lower case and non-ASCII, upper case,
 # digits; every other character stands for itself.
@@ -137,4 +138,4 @@ def quality_scores(spark, data_dir: str) -> DataFrame:
     model = fit(documents, labels.where(~held_out))
     return score_documents(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score",
-        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+        (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))

@@ -10,6 +10,7 @@ import pyarrow as pa
 sys.path.insert(0, str(Path(__file__).parent))
 from made_up import SCHEMA, prose
 
+import corpus_pipeline
 from shelfrank.llm import decontamination, language_id, quality_model, toxicity
 
 # Made-up insults and junk, so that the classes are known.
@@ -27,6 +28,15 @@ def test_quality_on_held_out_texts():
     assert scores[100] == scores[101] and 0 <= scores[100] <= 1
 
 
+def test_corpus_keeps_what_the_classifier_calls_good(spark, small_dir, monkeypatch):
+    docs = spark.createDataFrame([(1, "text", "en", "", 0)], SCHEMA)
+    for chance, kept in ((0.6, 0), (0.8, 1)):
+        model = quality_model.QualityModel(np.zeros(1 << quality_model.TABLE_BITS),
+                                           float(np.log(chance / (1 - chance))))
+        monkeypatch.setattr(quality_model, "fit", lambda *_, model=model: model)
+        assert corpus_pipeline.good_quality(spark, docs, small_dir).count() == kept
+
+
 def test_toxicity_sees_misspelt_words_in_long_texts():
     rng = random.Random(2)
     texts = []
