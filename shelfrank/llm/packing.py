@@ -13,7 +13,6 @@ A null text reads as empty (one token, id 0). Repeated rows are packed one by on
 
 from __future__ import annotations
 
-import json
 import os
 from collections import Counter
 from collections.abc import Iterator
@@ -23,47 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.llm.byte_bpe import byte_bpe
 from shelfrank.session import fresh_folder, ship_package
 from shelfrank.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "byte_bpe_50k.json"
-SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
-         r"|\s+(?!\S)|\s+")
 SALTS = 64
 BATCH_BYTES = 1 << 24
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
-_ENCODERS: dict = {}
-
-
-def _byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte in byte-level vocabularies: printable
-    bytes stand for themselves, the others take the code points from 256 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-
-
-def encoder(vocabulary: str):
-    """An encoder for the JSON text of a byte-level BPE tokenizer file.
-
-    The ids follow the merge order, so the vocabulary alone names the merges.
-    """
-    key = hash(vocabulary)
-    if key not in _ENCODERS:
-        import tiktoken
-
-        letters = _byte_letters()
-        parsed = json.loads(vocabulary)
-        special = {t["content"] for t in parsed["added_tokens"]}
-        ranks = {bytes(letters[c] for c in token): i
-                 for token, i in parsed["model"]["vocab"].items() if token not in special}
-        _ENCODERS[key] = tiktoken.Encoding(
-            "byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks,
-            special_tokens={t["content"]: t["id"] for t in parsed["added_tokens"]})
-    return _ENCODERS[key]
-
 
 def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None,
                  capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -78,7 +46,7 @@ def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None,
     ship_package(documents.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value).encode
+        encode = byte_bpe(shared.value).encode
         names = ["doc_id", "piece", "start", "length", "ids"]
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
         rows, held = [], 0
@@ -90,7 +58,7 @@ def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None,
 
         for batch in batches:
             for doc_id, text in zip(*batch.columns, strict=True):
-                ids = np.array([*encode(text.as_py() or "", allowed_special="all"), 0], dtype="<u4")
+                ids = np.array([*encode(text.as_py() or ""), 0], dtype="<u4")
                 first = len(ids) % capacity or capacity
                 cuts = [0, *range(first, len(ids) + 1, capacity)]
                 for i, (start, end) in enumerate(zip(cuts, cuts[1:])):

@@ -56,6 +56,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def codes(data: np.ndarray) -> np.ndarray:
+    """The 64-bit codes of bytes; their sums name words as ``words_of`` does."""
+    return _CODES[data]
+
+
 class Sums:
     """Running sums over 64-bit codes, from which any window's hash follows."""
 
@@ -118,13 +123,13 @@ class Words:
     bounds: np.ndarray
 
 
-def words_of(piece: Piece, fold_case: bool = False) -> Words:
-    """All words of a piece; ``fold_case`` hashes A-Z as a-z."""
+def words_of(piece: Piece, fold_case: bool = False, gaps: np.ndarray = SPACE) -> Words:
+    """All words of a piece; ``fold_case`` hashes A-Z as a-z, ``gaps`` marks the bytes between."""
     data, size = piece.data, len(piece.data)
     if size == 0:
         none = np.zeros(0, dtype=np.int64)
         return Words(none, none, none.astype(np.uint64), np.zeros_like(piece.bounds))
-    inside = ~SPACE[data]
+    inside = ~gaps[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -182,6 +187,15 @@ def joined(piece: Piece, words: Words) -> tuple[bytes, np.ndarray, np.ndarray]:
     return text.tobytes(), starts, starts + sizes
 
 
+def slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of each span as a text column."""
+    sizes = ends - starts
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    at = np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
+    return pa.LargeStringArray.from_buffers(
+        len(starts), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data[at]))
+
+
 def spans_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of true values."""
     edges = np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]]).astype(np.int8)))
