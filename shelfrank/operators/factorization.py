@@ -72,6 +72,8 @@ STEP_SCHEMA = T.StructType(STATE_SCHEMA.fields + [
 FACTOR_ROW_SCHEMA = "side string, id string, k int, value double"
 # Steps between cuts of the lineage (a reliable checkpoint of the state).
 LINEAGE_STEPS = 20
+# Users' factors are stored again once a task would repeat earlier steps for more cells than this.
+REPEATED_CELLS = 100_000
 
 # Per-step factors up to this many bytes travel inside the task closure;
 # larger ones are broadcast (each task then fetches them once per executor).
@@ -88,7 +90,7 @@ class _Inline:
         self.value = value
 
 
-def _carrier(spark: SparkSession, value: dict, nbytes: int, live: list):
+def _carrier(spark: SparkSession, value: list, nbytes: int, live: list):
     if nbytes <= INLINE_MODEL_BYTES:
         return _Inline(value)
     bc = spark.sparkContext.broadcast(value)
@@ -221,9 +223,15 @@ def _pieces(batch: pa.RecordBatch, r: int):
     return offs, idx.astype(np.int64), val, H
 
 
-def _step_runner(bc):
+def _step_runner(bc, keep: bool):
+    """One step of every fit over its users' stored rows.
+
+    The carried value is the list of all item factors since those rows were stored. The
+    steps before the last are done again here, which gives the users' factors of today.
+    Only with ``keep`` do the rows with the new factors leave the task.
+    """
     def run(batches):
-        models = bc.value
+        *earlier, models = bc.value
         schema = arrow_schema(STEP_SCHEMA)
         h_type = schema.field("h").type
         acc = {}
@@ -241,6 +249,9 @@ def _step_runner(bc):
                     acc[fid] = [np.zeros((m, r)), np.zeros((r, r)), 0.0, 0.0, np.zeros((r, r)),
                                 np.zeros(m, dtype=bool)]
                 a = acc[fid]
+                for past in earlier:
+                    W_then, gram_then = past[int(fid)]
+                    H = H * segment_sum(W_then[idx] * val[:, None], offs, r) / (H @ gram_then + EPS)
                 owner = np.repeat(np.arange(rows), np.diff(offs))
                 Wc = W[idx]
                 num = segment_sum(Wc * val[:, None], offs, r)
@@ -251,6 +262,8 @@ def _step_runner(bc):
                 a[5][idx] = True
                 a[1] += Hn.T @ Hn
                 a[2] += float(np.sum((H - Hn) ** 2))
+                if not keep:
+                    continue
                 yield pa.RecordBatch.from_arrays([
                     take_column(part, "fit", pa.int32()),
                     take_column(part, "user_id", pa.int64()),
@@ -599,15 +612,21 @@ def fit_many(spark: SparkSession, specs: list[FitSpec], group_folder: str | None
         state = state.checkpoint(eager=True)
     by_id = {run.fid: run for run in active}
     tasks = state.rdd.getNumPartitions()
-    live, current, steps_here, tick = [], None, 0, 0
+    live, current, steps_here, tick, models_since = [], None, 0, 0, []
     while by_id:
         models = {fid: (run.W, run.W.T @ run.W) for fid, run in by_id.items()}
-        bc = _carrier(spark, models, sum(W.nbytes + G.nbytes for W, G in models.values()),
-                      live)
-        out = state.mapInArrow(_step_runner(bc), STEP_SCHEMA).persist()
+        models_since.append(models)
+        carried = len(models_since) * sum(W.nbytes + G.nbytes for W, G in models.values())
+        bc = _carrier(spark, list(models_since), carried, live)
+        cells = sum(run.facts.cells for run in by_id.values())
+        interrupt = stop_after is not None and steps_here + 1 >= stop_after
+        keep = (interrupt or carried >= INLINE_MODEL_BYTES or
+                len(models_since) * cells >= REPEATED_CELLS * tasks or
+                (tick + 1) % max(save_every, 1) == 0 or (tick + 1) % LINEAGE_STEPS == 0)
+        out = state.mapInArrow(_step_runner(bc, keep), STEP_SCHEMA)
         # Filters as SQL text: each step builds its plan anew, and text costs
         # one call into the JVM where column objects cost several.
-        table = out.where("key IS NOT NULL")
+        table = out.persist().where("key IS NOT NULL") if keep else out
         parts = _split_partials(table, by_id, tasks)
         steps_here += 1
         tick += 1
@@ -630,8 +649,12 @@ def fit_many(spark: SparkSession, specs: list[FitSpec], group_folder: str | None
             run.pending.append((run.step, run.delta, None))
             if run.done:
                 finished.append(run)
+        if finished and not keep:
+            out = state.mapInArrow(_step_runner(bc, True), STEP_SCHEMA).persist()
+        elif not keep:
+            continue
+        models_since = []
         state_next = out.where("key IS NULL")
-        interrupt = stop_after is not None and steps_here >= stop_after
         for run in finished:
             run.state = state_next.where(F.col("fit") == run.fid)
             run.result = _finish(spark, run, run.state)

@@ -350,7 +350,7 @@ def refit_from(spark: SparkSession, cells: DataFrame, previous: fz.FitResult,
 
 
 # Factor movement per step below which a refreshed fit is good enough.
-REFRESH_TOL = 1e-3
+REFRESH_TOL = 1e-2
 
 
 def nmf_refit_after_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,6 +360,7 @@ def nmf_refit_after_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame
     newest = raw.agg(F.max(F.date_trunc("quarter", "received_at"))).first()[0]
     earlier = val.valid_ratings(raw.where(F.col("received_at") < F.lit(newest)))
     old_cells = mx.rating_cells(earlier, tables.catalog(spark, data_dir), "book").persist()
-    previous = fz.fit(spark, old_cells, init="random", tol=REFRESH_TOL)
+    previous, = stored_fits(spark, [("book-earlier", fz.FitSpec(
+        old_cells, init="random", tol=REFRESH_TOL, facts=fz.matrix_facts(old_cells)))])
     cells, _ = matrix(spark, data_dir, "book")
     return refit_from(spark, cells, previous, tol=REFRESH_TOL).factor_rows()

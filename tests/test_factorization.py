@@ -102,6 +102,16 @@ def test_lockstep_fits_equal_separate_fits(spark, random_matrix):
         assert np.abs(factors(a)[1] - factors(b)[1]).max() < 1e-9
 
 
+def test_repeated_steps_equal_stored_ones(spark, random_matrix, monkeypatch):
+    cells = cells_frame(spark, random_matrix)
+    repeated = fz.fit(spark, cells, rank=4, init="random", max_iter=25)
+    monkeypatch.setattr(fz, "REPEATED_CELLS", 0)
+    stored = fz.fit(spark, cells, rank=4, init="random", max_iter=25)
+    assert np.abs(factors(repeated)[0] - factors(stored)[0]).max() < 1e-9
+    assert np.abs(factors(repeated)[1] - factors(stored)[1]).max() < 1e-9
+    assert np.allclose(repeated.trace, stored.trace, rtol=1e-9)
+
+
 def test_resume_after_stop(spark, random_matrix, tmp_path):
     cells = cells_frame(spark, random_matrix)
     folder = str(tmp_path / "fit")
