@@ -38,8 +38,11 @@ _KIND_CODES = np.random.Generator(np.random.PCG64(4)).integers(1, 2**63, 256, dt
 
 @dataclass
 class QualityModel:
+    """Weights by table slot; ``informed`` is false if the labels weren't of both classes."""
+
     weights: np.ndarray
     bias: float
+    informed: bool = True
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability of good quality for each text."""
@@ -90,7 +93,8 @@ def train(texts: list[str], labels: np.ndarray, passes: int = 3, alpha: float =
     """Follow the regularised leader over the examples, a few times over."""
     if len(set(labels.tolist())) < 2:
         share = float(labels.mean()) if len(labels) else 0.5
-        return QualityModel(np.zeros(1 << TABLE_BITS), 20.0 * share - 10.0 if len(labels) else 0.0)
+        return QualityModel(np.zeros(1 << TABLE_BITS), 20.0 * share - 10.0 if len(labels) else 0.0,
+                            informed=False)
     examples = []
     for text in texts:
         slots, words = slots_of(next(wd.pieces(pa.array([text]))))

@@ -2,7 +2,7 @@
 
 Words are bags of character n-grams that never cross a word, hashed into one
 embedding table, so a misspelt word shares most of its vectors with the word it
-hides. A passage is the average of its n-gram vectors and feeds a softmax over
+hides. A word shorter than the shortest n-gram is one n-gram of its own. A passage is the average of its n-gram vectors and feeds a softmax over
 two classes; embeddings and softmax are trained together. Words that only repeat
 the one before add nothing, and a passage with few n-grams is filled up with
 neutral ones, so that no single n-gram decides a text of one repeated word. A document is as toxic
@@ -89,8 +89,15 @@ def grams_of(piece: wd.Piece, words: wd.Words):
     at = np.repeat(words.starts[new] - (np.cumsum(lengths) - lengths), lengths)
     at += np.arange(len(at))
     room[at] = np.repeat(words.ends[new], lengths) - at
+    short = np.flatnonzero(new & (words.ends - words.starts < GRAM_SIZES[0]))
+    starts = words.starts[short]
+    slots, inside = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=bool)
+    hashes = wd.mix(sums.windows(starts, words.ends[short]) + np.uint64(1))
+    slots[starts] = hashes >> np.uint64(64 - TABLE_BITS)
+    inside[starts] = True
+    yield slots, inside
     for n in GRAM_SIZES:
-        if size > n:
+        if size >= n:
             slots = (sums.grams(n) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
             yield slots, room[:size - n + 1] >= n
 

@@ -53,10 +53,32 @@ def test_toxicity_sees_misspelt_words_in_long_texts():
     assert hidden[0] > hidden[1] and hidden[2] <= 0.5
 
 
+def test_corpus_without_labels_keeps_everything(spark, small_dir, monkeypatch):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    for labels in ([], [1.0], [0.0]):
+        model = quality_model.train(["text"] * len(labels), np.array(labels))
+        monkeypatch.setattr(quality_model, "fit", lambda *_, model=model: model)
+        assert corpus_pipeline.good_quality(spark, docs, small_dir).count() == 2
+
+
+def test_short_words_are_scored_alike_anywhere():
+    """With a model in which every n-gram is toxic, each short word counts, and a text has
+    the same score alone as among others."""
+    model = toxicity.ToxicityModel(np.ones(1 << toxicity.TABLE_BITS), 0.0)
+    texts = ["damn", "a", "is bad to me", "ass", "", "abcd efgh", "é", None, "damn"]
+    together = model.score(pa.array(texts))
+    alone = [model.score(pa.array([t], pa.string()))[0] for t in texts]
+    assert together.tolist() == alone
+    # Made-up words: one n-gram for each short one; "damn" has one, of four bytes.
+    grams = [1, 1, 4, 1, 0, 2, 1, 0, 1]
+    assert np.allclose(together, [1 / (1 + np.exp(-n / toxicity.LEAST_GRAMS)) for n in grams])
+
+
 def test_toxicity_does_not_depend_on_the_row_before():
     model = toxicity.ToxicityModel(np.ones(1 << toxicity.TABLE_BITS), 0.0)
     scores = model.score(pa.array(["grumblewort", "grumblewort", "", "grumblewort w1"]))
-    assert scores[0] == scores[1] == scores[3] > scores[2]
+    assert scores[0] == scores[1] > scores[2]
+    assert scores[3] == model.score(pa.array(["grumblewort w1"]))[0] > scores[0]
 
 
 def test_one_class_or_no_labels():
