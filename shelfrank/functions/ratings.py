@@ -79,3 +79,8 @@ def fold_text_py(text: str | None) -> str | None:
 def fold_text(texts: pd.Series) -> pd.Series:
     """Vectorized ``fold_text_py`` over an Arrow batch."""
     return texts.map(fold_text_py, na_action="ignore")
+
+
+def utc_day(time: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfrank.functions.ratings import utc_day
 from shelfrank.operators import catalog as cat
 from shelfrank.operators import validation as val
 from shelfrank.sources import tables
@@ -69,10 +70,10 @@ DAY_MICROS = 24 * 3600 * 1_000_000
 
 
 def late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day of arrival: rows that arrived more than a day after being made."""
+    """Per UTC day of arrival: rows that arrived more than a day after being made."""
     raw = tables.ratings(spark, data_dir)
     delay = F.unix_micros("received_at") - F.unix_micros("rated_at")
-    per_day = (raw.groupBy(F.to_date("received_at").alias("day"))
+    per_day = (raw.groupBy(utc_day(F.col("received_at")).alias("day"))
                .agg(F.count_if(delay > DAY_MICROS).alias("late_rows"),
                     F.max(F.when(delay > DAY_MICROS, delay)).alias("_max_delay"),
                     F.count(F.lit(1)).alias("total_rows")))

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.ratings import is_integer_rating, rating_sum, rating_value
+from shelfrank.functions.ratings import is_integer_rating, rating_sum, rating_value, utc_day
 from shelfrank.operators import catalog as cat
 from shelfrank.operators import matrix as mx
 from shelfrank.operators import popularity as pop
@@ -29,7 +29,6 @@ from shelfrank.session import child_names
 from shelfrank.sources.tables import RATINGS_SCHEMA
 
 FILES_PER_BATCH = 1
-LATENESS = "62 days"
 
 
 def feed(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -204,19 +203,17 @@ def rating_matrix(spark: SparkSession, landing: str, catalog: DataFrame, mode: s
     return mx.cells_from_totals(current, min_user_ratings, min_item_ratings)
 
 
-def ratings_per_day(spark: SparkSession, landing: str, folder: str, lateness: str = LATENESS,
+def ratings_per_day(spark: SparkSession, landing: str, folder: str,
                     stop_after_batches: int | None = None) -> DataFrame:
-    """Daily volume by the day a rating was made, accepting rows up to ``lateness`` late.
+    """Daily volume by the UTC day a rating was made, however late it arrives.
 
-    The watermark on the rating time lets the state of days older than the
-    allowed lateness be dropped.
+    No watermark drops late rows or old state: the state is one row for each day that
+    has ratings, so it stays small without.
     """
-    rows = feed(spark, landing).withWatermark("rated_at", lateness)
     ok = is_integer_rating(F.col("rating"))
-    counts = (rows.groupBy(F.window("rated_at", "1 day").alias("w"))
+    counts = (feed(spark, landing).groupBy(utc_day(F.col("rated_at")).alias("day"))
               .agg(F.count(F.lit(1)).alias("num_rows"), F.count_if(ok).alias("num_valid"),
-                   F.count_if(ok & (rating_value(F.col("rating")) == 0)).alias("num_zero"))
-              .select(F.to_date("w.start").alias("day"), "num_rows", "num_valid", "num_zero"))
+                   F.count_if(ok & (rating_value(F.col("rating")) == 0)).alias("num_zero")))
     run(counts, _batch_writer(f"{folder}/updates"), f"{folder}/checkpoint", "update",
         stop_after_batches)
     return newest_per_key(batches(spark, f"{folder}/updates"), ["day"]).select(

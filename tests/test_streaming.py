@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from shelfrank.operators import matrix as mx
 from shelfrank.operators import popularity as pop
 from shelfrank.operators import validation as val
 from shelfrank.streaming import jobs
@@ -45,5 +46,32 @@ def test_ingest_and_stats_after_restart(spark, tmp_path):
 
 def test_daily_counts_include_late_rows(spark, tmp_path):
     folder, frame, _ = landing(spark, tmp_path)
-    per_day = jobs.ratings_per_day(spark, folder, str(tmp_path / "days"))
-    assert per_day.agg(F.sum("num_rows")).first()[0] == frame.count()
+    out = str(tmp_path / "days")
+    jobs.ratings_per_day(spark, folder, out)
+    # Made-up ratings that arrive 100 days after the newest one so far.
+    late = frame.limit(5).withColumn("rated_at", F.col("rated_at") - F.expr("INTERVAL 100 DAYS"))
+    late.coalesce(1).write.mode("append").parquet(folder)
+    per_day = jobs.ratings_per_day(spark, folder, out)
+    want = frame.unionByName(late).groupBy(F.to_date("rated_at").alias("day")).count()
+    assert {(r["day"], r["num_rows"]) for r in per_day.collect()} == {tuple(r) for r in want.collect()}
+
+
+def test_users_popular_list_and_matrix_after_restart(spark, tmp_path):
+    folder, frame, catalog = landing(spark, tmp_path)
+    valid = val.valid_ratings(frame)
+    totals = mx.user_item_totals(valid, catalog, "book")
+    thresholds = {"min_user_ratings": 6, "min_item_ratings": 3}
+    for name, job, batch in (
+            ("users", lambda out, stop: jobs.active_users(
+                spark, folder, catalog, out, min_user_ratings=6, stop_after_batches=stop),
+             mx.active_users(totals, 6)),
+            ("popular", lambda out, stop: jobs.popular_list(
+                spark, folder, catalog, out, min_popular_ratings=5, stop_after_batches=stop),
+             pop.popular(valid, catalog, "book", 5)),
+            ("matrix", lambda out, stop: jobs.rating_matrix(
+                spark, folder, catalog, "book", out, stop_after_batches=stop, **thresholds),
+             mx.rating_cells(valid, catalog, "book", **thresholds))):
+        out = str(tmp_path / name)
+        job(out, 1)
+        streamed = job(out, None).select(*batch.columns)
+        assert batch.count() and sorted(streamed.collect(), key=str) == sorted(batch.collect(), key=str)
