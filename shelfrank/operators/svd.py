@@ -1,17 +1,18 @@
-"""Leading singular triplets of a rating matrix, by subspace iteration.
+"""Leading singular triplets of a rating matrix, from a growing basis.
 
 ``V`` (items x users, absent pairs 0) is never formed. One pass over the
-user blocks, with an item-side basis ``Q`` (m x l) broadcast to the tasks,
-computes for every user ``z = Q^T V[:, user]`` and returns two sums that
-Spark adds up across tasks: ``Y = V V^T Q`` (item-indexed) and the small
-``T = Q^T V V^T Q = sum z z^T``. Rayleigh-Ritz on ``T`` gives the singular
-values and item vectors; the user vectors are a last pass,
-``v_k = V^T u_k / s_k``, computed per user and kept distributed.
-
-With ``l >= m`` the basis is the identity and one pass is exact. Otherwise
-the basis is refined by repeated passes until the Ritz residuals are
-below ``tol`` (randomized subspace iteration, Halko, Martinsson and Tropp
-2011); a fixed small number of passes gives the approximate variant.
+user blocks, with an item-side block of directions ``Q`` (m x l) broadcast to
+the tasks, computes for every user ``z = Q^T V[:, user]`` and returns the sums
+``V V^T Q`` (item-indexed), which Spark adds up across tasks. Rayleigh-Ritz on all
+directions so far gives the singular values and item vectors; the user vectors
+are a last pass, ``v_k = V^T u_k / s_k``, computed per user and kept distributed.
+
+With ``l >= m`` the basis is the identity and one pass is exact. Otherwise each pass adds
+the directions that the last one found to a basis which keeps all earlier ones (a block
+Krylov space; Musco and Musco 2015), until the Ritz residuals are below ``tol``. A random
+start that only repeats passes needs hundreds of them when singular values are close.
+Once the basis is as wide as memory allows, its best part takes its place, whose products
+with ``V V^T`` are known already. A larger ``tol`` gives the approximate variant.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfrank.operators.blocks import (
-    PARTIAL_SCHEMA, ItemAxis, arrow_schema, check_budget, fixed_lists, gather_partials,
-    list_parts, partial_rows, scatter_items, segment_sum)
+    ITEM_BUDGET_BYTES, PARTIAL_SCHEMA, ItemAxis, arrow_schema, check_budget, fixed_lists,
+    gather_partials, list_parts, partial_rows, scatter_items, segment_sum)
 
 VECTOR_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -39,6 +40,8 @@ ZERO_FRACTION = 1e-7
 # one pass sums the m x m matrix V V^T, which is cheaper than the many
 # passes subspace iteration needs to reach its tolerance.
 EXACT_ITEMS = 512
+# The basis may hold up to this many blocks of directions, if they fit the item budget.
+BASIS_BLOCKS = 16
 
 
 @dataclass
@@ -54,7 +57,6 @@ def _project_runner(bc, m: int, width: int):
         Q = bc.value
         schema = arrow_schema(PARTIAL_SCHEMA)
         Y = np.zeros((m, width))
-        T_ = np.zeros((width, width))
         seen = np.zeros(m, dtype=bool)
         for batch in batches:
             if batch.num_rows == 0:
@@ -65,9 +67,8 @@ def _project_runner(bc, m: int, width: int):
             owner = np.repeat(np.arange(batch.num_rows), np.diff(offs))
             Z = segment_sum(Q[idx] * val[:, None], offs, width)
             Y += scatter_items(idx, Z[owner] * val[:, None], m)
-            T_ += Z.T @ Z
             seen[idx] = True
-        keys, pos, vals = partial_rows(Y, np.nonzero(seen)[0], {-1: T_})
+        keys, pos, vals = partial_rows(Y, np.nonzero(seen)[0], {})
         yield pa.RecordBatch.from_arrays(
             [pa.array(keys, pa.int32()), pa.array(pos, pa.int32()), pa.array(vals, pa.float64())],
             schema=schema)
@@ -90,17 +91,17 @@ def _vector_runner(bc, width: int):
     return run
 
 
-def project(spark: SparkSession, blocks: DataFrame, Q: np.ndarray, tasks: int | None = None):
-    """One pass: (V V^T Q, Q^T V V^T Q)."""
+def project(spark: SparkSession, blocks: DataFrame, Q: np.ndarray,
+            tasks: int | None = None) -> np.ndarray:
+    """One pass: V V^T Q."""
     m, width = Q.shape
     bc = spark.sparkContext.broadcast(Q)
     try:
         partials = blocks.select("idx", "val").mapInArrow(_project_runner(bc, m, width),
                                                            PARTIAL_SCHEMA)
-        Y, extras = gather_partials(partials, m, width, {-1: width * width}, tasks=tasks)
+        return gather_partials(partials, m, width, {}, tasks=tasks)[0]
     finally:
         bc.unpersist()
-    return Y, extras[-1].reshape(width, width)
 
 
 def user_vectors(spark: SparkSession, blocks: DataFrame, M: np.ndarray) -> DataFrame:
@@ -110,8 +111,17 @@ def user_vectors(spark: SparkSession, blocks: DataFrame, M: np.ndarray) -> DataF
         _vector_runner(bc, M.shape[1]), VECTOR_SCHEMA)
 
 
+def _new_directions(found: np.ndarray, basis: np.ndarray, scale: float) -> np.ndarray:
+    """What ``found`` holds beyond an orthonormal basis, as orthonormal columns."""
+    for _ in range(2):
+        found = found - basis @ (basis.T @ found)
+    left, sizes, _ = np.linalg.svd(found, full_matrices=False)
+    kept = left[:, sizes > scale * 1e-13]
+    return np.linalg.qr(kept - basis @ (basis.T @ kept))[0]
+
+
 def leading_triplets(spark: SparkSession, blocks: DataFrame, axis: ItemAxis, n_users: int,
-                     k: int, oversample: int = 10, max_passes: int = 300,
+                     k: int, oversample: int = 10, max_passes: int = 100,
                      tol: float = 1e-11,
                      seed: int = 7, exact_items: int = EXACT_ITEMS) -> Triplets:
     """The k leading singular triplets of the matrix held in ``blocks``.
@@ -137,28 +147,36 @@ def leading_triplets(spark: SparkSession, blocks: DataFrame, axis: ItemAxis, n_u
         Q, _ = np.linalg.qr(rng.standard_normal((m, width)))
     passes = 0
     tasks = blocks.rdd.getNumPartitions()
+    basis, images = np.zeros((2, m, 0))
+    widest = width * max(2, min(BASIS_BLOCKS, ITEM_BUDGET_BYTES // (16 * m * width)))
     while True:
-        Y, T_ = project(spark, blocks, Q, tasks)
+        Y = project(spark, blocks, Q, tasks)
         passes += 1
-        lam, U = np.linalg.eigh((T_ + T_.T) / 2)
+        basis, images = np.hstack([basis, Q]), np.hstack([images, Y])
+        small = basis.T @ images
+        lam, U = np.linalg.eigh((small + small.T) / 2)
         order = np.argsort(lam)[::-1]
         lam, U = np.clip(lam[order], 0, None), U[:, order]
         if width >= m:
             break
         top = min(k, width)
-        resid = Y @ U[:, :top] - (Q @ U[:, :top]) * lam[:top]
+        resid = images @ U[:, :top] - (basis @ U[:, :top]) * lam[:top]
         scale = np.maximum(lam[:top], lam[0] * 1e-12 if lam[0] > 0 else 1.0)
         worst = float(np.max(np.linalg.norm(resid, axis=0) / scale)) if top else 0.0
         if worst < tol:
             break
+        Q = _new_directions(Y, basis, lam[0])
+        if not Q.shape[1]:  # the matrix has no other directions
+            break
         if passes >= max_passes:
             raise RuntimeError(f"the residual is still {worst:.2g} after {passes} passes")
-        Q, _ = np.linalg.qr(Y)
+        if basis.shape[1] + Q.shape[1] > widest:
+            basis, images = basis @ U[:, :width], images @ U[:, :width]
     top = min(k, width, n_users)
     sigma = np.zeros(k)
     items = np.zeros((m, k))
     sig = np.sqrt(lam[:top])
-    vecs = Q @ U[:, :top]
+    vecs = basis @ U[:, :top]
     cutoff = sig[0] * ZERO_FRACTION if top and sig[0] > 0 else 0.0
     for c in range(top):
         if sig[c] <= cutoff or sig[c] == 0:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from helpers import dense, numpy_fit
 from shelfrank.functions.ratings import seeded_uniform_py
 from shelfrank.operators import factorization as fz
-from shelfrank.operators.blocks import block_count, item_axis, user_blocks
+from shelfrank.operators import svd
+from shelfrank.operators.blocks import ItemAxis, block_count, item_axis, user_blocks
 from shelfrank.operators.ranking import top_unrated
 from shelfrank.operators.svd import leading_triplets
 
@@ -155,6 +156,27 @@ def test_svd_of_a_larger_matrix(spark, random_matrix):
     assert trip.passes > 1
 
 
+@pytest.mark.parametrize("room", [None, 0])
+def test_close_singular_values_need_few_passes(spark, monkeypatch, room):
+    """640 items whose singular values fall by one in a hundred; also with a basis that is
+    cut back to its best part again and again."""
+    rng = np.random.default_rng(12)
+    left, right = (np.linalg.qr(rng.standard_normal((n, 300)))[0] for n in (640, 320))
+    sigma = 100 * 0.99 ** np.arange(300)
+    V = left * sigma @ right.T
+    blocks = spark.createDataFrame(
+        [(u, list(range(640)), V[:, u].tolist()) for u in range(320)],
+        "user_id long, idx array<int>, val array<double>").persist()
+    if room is not None:
+        monkeypatch.setattr(svd, "ITEM_BUDGET_BYTES", room)
+        monkeypatch.setattr(svd, "check_budget", lambda *_: None)
+    axis = ItemAxis([f"{i:03d}" for i in range(640)], None)
+    trip = leading_triplets(spark, blocks, axis, 320, 15)
+    assert trip.sigma == pytest.approx(sigma[:15], rel=1e-10)
+    assert np.abs(np.abs(np.sum(trip.items * left[:, :15], axis=0)) - 1).max() < 1e-8
+    assert trip.passes < (20 if room is None else 60)
+
+
 def test_exact_svd_takes_one_pass(spark, random_matrix):
     V = random_matrix
     cells = cells_frame(spark, V)
