@@ -829,9 +829,8 @@ def fit_with_joins(spark: SparkSession, cells: DataFrame, rank: int = DEFAULT_RA
                    ) -> JoinFitResult:
     """The fit from the seeded uniform start with the join form of the step.
 
-    Neither factor table reaches the driver, so it has no limit on either
-    axis; each step checkpoints both tables. It is the path for item axes
-    over the broadcast budget of the blocked form.
+    Neither factor table reaches the driver; each step checkpoints both. Every cell
+    meets its item's factors in a join, so for large matrices ``grid_fit`` ships less.
     """
     facts = facts or matrix_facts(cells)
     check_rank(rank, facts, "random")

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import factorization as fz
+from shelfrank.operators import grid_fit
 from shelfrank.operators import matrix as mx
 from shelfrank.operators import validation as val
-from shelfrank.operators.blocks import block_count, item_axis, user_blocks
+from shelfrank.operators.blocks import ItemAxisTooLarge, block_count, item_axis, user_blocks
 from shelfrank.plans.preparation import rating_matrix
 from shelfrank.session import (
     fresh_folder,
@@ -216,22 +217,24 @@ def publish(fit: fz.FitResult) -> None:
     spark.read.parquet(f"{folder}/report")
 
 
-def _fit_rows(spark, data_dir, mode, init, rank=fz.DEFAULT_RANK):
-    """The fit's factor rows; over the broadcast budget, the join form is used."""
-    from shelfrank.operators.blocks import ItemAxisTooLarge
+def _fit_rows(spark, data_dir, mode, init, rank=fz.DEFAULT_RANK, **settings):
+    """The fit's factor rows; item factors over the broadcast budget stay in blocks."""
     try:
-        fit = shared_fit(spark, data_dir, mode, init, rank)
+        fit = shared_fit(spark, data_dir, mode, init, rank, **settings)
     except ItemAxisTooLarge:
-        if init != "random":
-            raise
         cells, facts = matrix(spark, data_dir, mode)
-        return fz.fit_with_joins(spark, cells, rank, facts=facts).factor_rows()
+        rank = stored_rank(spark, mode, rank_bound(facts)) if rank is None else rank
+        spec = fz.FitSpec(cells, rank=rank, init=init, **settings)
+        folder = work_folder(spark, "grid-fits", fit_key(mode, spec, facts))
+        return grid_fit.fit(spark, cells, rank, init, spec.max_iter, spec.tol, spec.seed, facts,
+                            folder).factor_rows()
     publish(fit)
     return fit.factor_rows()
 
 
-def nmf_fit_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit_rows(spark, data_dir, "book", "nndsvd")
+def nmf_fit_books(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Factors of the book matrix; ``settings`` are ``max_iter`` and ``tol``."""
+    return _fit_rows(spark, data_dir, "book", "nndsvd", **settings)
 
 
 def nmf_fit_auto_rank_books(spark: SparkSession, data_dir: str) -> DataFrame:
