@@ -65,7 +65,7 @@ def test_book_fit_over_the_item_budget(spark, small_dir, monkeypatch):
     settings = {"rank": 2, "max_iter": 3}
     want = modeling._fit_rows(spark, small_dir, "book", "nndsvd", **settings)
 
-    def too_large(*_):
+    def too_large(*_, **__):
         raise ItemAxisTooLarge("no room")
 
     monkeypatch.setattr(modeling, "shared_fit", too_large)
