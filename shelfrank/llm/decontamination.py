@@ -1,21 +1,22 @@
 """Benchmark decontamination by templates, which also finds re-parameterised questions.
 
 Words become template tokens: numbers, units behind a number, and capitalised words
-turn into typed placeholders, all others lose their case and outer punctuation. Two
-words match if their tokens are equal or if they are the same word in any case, so that
-a copy in capitals or in small letters is found as well. A document holds an item if windows of their templates match, one after another at
-the same distance, over most of the item, and if the slots agree: wherever the item
-repeats a number, name or unit, the document repeats whatever stands in its place. If
-it keeps the item's own word in some of these places and changes others, only the
-changed ones don't count as held. If it keeps none and fills them differently, it asks
-something else.
-
-Each window of the benchmark is looked up by its longest plain word, or by its longest
-word if it has no plain one, so that only words of the documents are joined, and
-templates are made and compared where one matches. The benchmark is broadcast in shares of a fixed number of windows.
-
-Where a window has no plain word, only that longest word's own copies are found. Null texts hold and match nothing. Repeated
-items and rows are reported once.
+turn into typed placeholders, all others lose their case and outer punctuation. Each
+window of eight words (all words of a shorter item) has two templates, one with names as
+placeholders and one with names as plain words, so that a copy in capitals or in small
+letters is found as well. Hashes of whole templates are joined, so a document's window
+is compared only if it matches one of the benchmark.
+
+A document holds an item if windows match, one after another at the same distance, over
+most of the item, and if the slots agree: wherever the item repeats a number, name or
+unit, the document repeats whatever stands in its place. If it keeps the item's own word
+in some of these places and changes others, only the changed ones don't count as held.
+If it keeps none and fills them differently, it asks something else.
+
+Windows of nothing but placeholders match the same words only, since any table of numbers
+would match them otherwise. The keys of the benchmark's windows are broadcast in shares of
+a fixed number. Null texts hold and match nothing. Repeated items and rows are reported
+once.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ from shelfrank.sources.tables import table_path
 
 WINDOW_WORDS = 8
 LEAST_SHARE = 0.5
-SHARE_WINDOWS = 50_000
+SHARE_KEYS = 500_000
+KEYS = "array<struct<start:int,key:bigint>>"
 MARKS = ".,;:!?()[]{}\"'`*_<>«»“”‘’„…–—-"
 # Units of measure that take part as such behind a number.
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml l s sec min h hr hrs day days week weeks "
@@ -56,32 +58,64 @@ def slot(word: Column) -> Column:
             .when(word.rlike(r"^[^\p{L}\d]*\p{Lu}[\p{Ll}'’-]*[^\p{L}\d]*$"), F.lit("<name>")))
 
 
-def token(words: Column, i: Column) -> Column:
-    """The template token of one word of an array."""
-    word = F.get(words, i)
-    after_number = (i > 0) & (slot(F.get(words, i - 1)) == "<number>")
-    unit = F.coalesce(after_number, F.lit(False)) & plain(word).isin([u.upper() for u in UNITS])
-    return F.coalesce(F.when(unit, F.lit("<unit>")), slot(word), plain(word))
+def with_tokens(texts: DataFrame) -> DataFrame:
+    """Texts with arrays that describe their ``words`` one by one.
+
+    ``folded`` holds the plain words and ``slots`` their placeholders (null for a plain
+    word). Templates are made of hashes: ``own`` of the plain words, ``named`` with numbers
+    and units replaced, ``typed`` with names replaced too.
+    """
+    units = [u.upper() for u in UNITS]
+
+    def placed(kind: Column, i: Column) -> Column:
+        unit = (F.get("alone", i - 1) == "<number>") & F.get("folded", i).isin(units)
+        return F.when(unit, F.lit("<unit>")).otherwise(kind)
+
+    def named(kind: Column, i: Column) -> Column:
+        return F.when(kind.isin("<number>", "<unit>"), F.xxhash64(kind)).otherwise(F.get("own", i))
+
+    def typed(kind: Column, i: Column) -> Column:
+        return F.when(kind == "<name>", F.xxhash64(kind)).otherwise(F.get("named", i))
+
+    return (texts.withColumn("folded", F.transform("words", plain))
+            .withColumn("alone", F.transform("words", slot))
+            .withColumn("own", F.transform("folded", lambda word: F.xxhash64(word)))
+            .withColumn("slots", F.transform("alone", placed)).drop("alone")
+            .withColumn("named", F.transform("slots", named))
+            .withColumn("typed", F.transform("slots", typed)))
+
+
+def window_keys(tokens: str, size: int) -> Column:
+    """(start, key) of each window of so many words; starts count from 1."""
+    starts = F.sequence(F.lit(1), F.size(tokens) - size + 1)
+    keys = F.transform(starts, lambda start: F.struct(
+        start.alias("start"), F.xxhash64(F.slice(tokens, start, size)).alias("key")))
+    return F.when(F.size(tokens) >= size, keys).otherwise(F.array().cast(KEYS))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Windows of each item's words and tokens, with the word to look them up by."""
-    items = (benchmark.where(F.col("text").isNotNull() & (F.btrim("text") != ""))
-             .select("item_id", words_of(F.col("text")).alias("words")).distinct())
+    """Windows of each item: their words, and the templates to look them up by."""
+    items = with_tokens(benchmark.where(F.col("text").isNotNull() & (F.btrim("text") != ""))
+                        .select("item_id", words_of(F.col("text")).alias("words")).distinct())
     size = F.least(F.size("words"), F.lit(WINDOW_WORDS))
-    windows = items.select(
-        "item_id", F.size("words").alias("item_words"), size.alias("size"),
-        F.posexplode(F.transform(F.sequence(F.lit(1), F.size("words") - size + 1),
-                                 lambda at: F.slice("words", at, size))).alias("at", "words"))
-    tokens = windows.withColumn("window", F.transform("words", lambda word, i: F.struct(
-        i.alias("i"), plain(word).alias("asked"), token(F.col("words"), i).alias("token"))))
-    anchors = F.transform("window", lambda word: F.struct(
-        (~word["token"].startswith("<") & (word["asked"] != "")).alias("plain"),
-        F.length(word["asked"]).alias("letters"), (-word["i"]).alias("place"),
-        word["asked"].alias("word")))
-    return (tokens.withColumn("best", F.array_max(anchors)).where(F.col("best.letters") > 0)
-            .select("item_id", "item_words", "size", "at", "window",
-                    F.col("best.word").alias("anchor"), (-F.col("best.place")).alias("place")))
+    windows = items.select("*", size.alias("size"), F.explode(
+        F.sequence(F.lit(1), F.size("words") - size + 1)).alias("at"))
+
+    def part(name: str) -> Column:
+        return F.slice(name, F.col("at"), F.col("size"))
+
+    def lookup(tokens: str) -> Column:
+        return F.struct(F.lit(tokens).alias("tokens"), F.xxhash64(part(tokens)).alias("key"))
+
+    window = F.transform(part("folded"), lambda word, i: F.struct(
+        i.alias("i"), word.alias("asked"), F.get(part("slots"), i).isNotNull().alias("slot")))
+    has_plain = F.exists("window", lambda word: ~word["slot"] & (word["asked"] != ""))
+    return (windows.withColumn("window", window)
+            .where(F.exists("window", lambda word: word["asked"] != ""))
+            .select("item_id", F.size("words").alias("item_words"), "size", "at", "window",
+                    F.xxhash64("item_id", "words", "at").alias("window_id"),
+                    F.when(has_plain, F.array(lookup("named"), lookup("typed")))
+                    .otherwise(F.array(lookup("own"))).alias("lookups")))
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame,
@@ -98,30 +132,32 @@ def leaks(documents: DataFrame, benchmark: DataFrame,
 def _held_items(documents: DataFrame, benchmark: DataFrame, least_share: float) -> DataFrame:
     """The same for each text of a document id, with the text's hash."""
     windows = benchmark_windows(benchmark).persist()
-    shares = max(1, math.ceil(windows.count() / SHARE_WINDOWS))
-    texts = documents.select(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_key"),
-                             words_of(F.col("text")).alias("words"))
-    words = (texts.select("*", F.posexplode("words").alias("found", "word"))
-             .withColumn("anchor", plain(F.col("word"))))
-    part = F.pmod(F.xxhash64("item_id", "at"), F.lit(shares))
-    start = F.col("found") - F.col("place")
+    keys = windows.select("window_id", "size", F.explode("lookups").alias("lookup")) \
+                  .select("window_id", "size", "lookup.*")
+    # At most three kinds of tokens by eight sizes.
+    forms = keys.groupBy("tokens", "size").count().collect()
+    shares = max(1, math.ceil(sum(form["count"] for form in forms) / SHARE_KEYS))
+    texts = with_tokens(documents.select(
+        F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_key"),
+        words_of(F.col("text")).alias("words")))
+    looked_up = F.concat(F.array().cast(KEYS),
+                         *[window_keys(form["tokens"], form["size"]) for form in forms])
+    found = texts.select("doc_id", "text_key", "folded", F.explode(looked_up).alias("here")) \
+                 .select("doc_id", "text_key", "folded", "here.*")
+    share = F.pmod(F.col("key"), F.lit(shares))
     matches = reduce(DataFrame.unionByName, [
-        words.join(F.broadcast(windows.where(part == i)), "anchor")
-        .where((start >= 0) & (start + F.col("size") <= F.size("words")))
-        .select("doc_id", "text_key", "item_id", "item_words", "at", "window",
-                (start - F.col("at")).alias("distance"),
-                F.slice("words", start + 1, F.col("size")).alias("here")) for i in range(shares)])
-    # Words are compared inside explode: as a filter, the test would move into the
-    # join, which would then copy a document's words for each of them.
-    here = F.col("here")
-    same = F.forall("window", lambda word: (plain(F.get(here, word["i"])) == word["asked"]) | (
-        word["token"].startswith("<") & (token(here, word["i"]) == word["token"])))
-    pairs = F.explode(F.when(same, F.transform("window", lambda word: F.struct(
-        (F.col("at") + word["i"]).alias("place"), word["token"].startswith("<").alias("slot"),
-        word["asked"], plain(F.get(here, word["i"])).alias("given")))))
+        found.join(F.broadcast(keys.where(share == i).drop("tokens")), "key")
+        .select("doc_id", "text_key", "window_id", "start",
+                F.slice("folded", F.col("start"), F.col("size")).alias("given"))
+        for i in range(shares)])
+    pairs = F.explode(F.transform("window", lambda word: F.struct(
+        (F.col("at") + word["i"]).alias("place"), word["slot"].alias("slot"),
+        word["asked"].alias("asked"), F.get("given", word["i"]).alias("given"))))
+    compared = matches.join(windows.drop("lookups"), "window_id") \
+                      .withColumn("distance", F.col("start") - F.col("at"))
     row = ["doc_id", "text_key", "item_id", "item_words", "distance"]
     changed = F.col("asked") != F.col("given")
-    fillings = (matches.select(*row, pairs.alias("pair")).select(*row, "pair.*")
+    fillings = (compared.select(*row, pairs.alias("pair")).select(*row, "pair.*")
                 .groupBy(*row, "slot", "asked").agg(
                     F.collect_set("place").alias("places"),
                     F.collect_set(F.when(~changed, F.col("place"))).alias("kept"),

@@ -1,6 +1,7 @@
 """Classifiers by held-out accuracy, language identification and benchmark leaks."""
 
 import random
+import re
 import sys
 from pathlib import Path
 
@@ -162,3 +163,78 @@ def test_copies_with_one_changed_name_or_number(spark):
     words = len(question.split())
     assert set(found) == {0, 1}
     assert all(r["changed_slots"] == 1 and r["share"] == (words - 1) / words for r in found.values())
+
+
+def template_words(text):
+    """(plain word, placeholder or None) of each word, by the documented rules."""
+    out, number = [], False
+    for word in text.split():
+        folded = word.strip(decontamination.MARKS).lower().upper()
+        kind = None
+        if re.fullmatch(r"[^\w]*\d[\d.,:/%]*[^\w]*", word):
+            kind = "number"
+        elif re.fullmatch(r"[^\w]*[A-Z][a-z'’-]*[^\w]*", word):
+            kind = "name"
+        unit = number and folded in [u.upper() for u in decontamination.UNITS]
+        out.append((folded, "unit" if unit else kind))
+        number = kind == "number"
+    return out
+
+
+def holds(text, item):
+    """Brute force: (share, changed slots) of an item in a text, comparing all windows."""
+    have, asked = template_words(text), template_words(item)
+    size, held, changed = min(8, len(asked)), set(), 0
+    for distance in range(-len(asked), len(have)):
+        pairs = {}
+        for at in range(len(asked) - size + 1):
+            if not 0 <= at + distance <= len(have) - size:
+                continue
+            one, two = asked[at:at + size], have[at + distance:at + distance + size]
+            kinds = ["own"] if all(k for _, k in one) else ["named", "typed"]
+            for kind in kinds:
+                keep = {"own": (None, "number", "unit", "name"), "named": (None, "name"), "typed": (None,)}
+                if [w if k in keep[kind] else (k,) for w, k in one] == \
+                        [w if k in keep[kind] else (k,) for w, k in two]:
+                    for i in range(at, at + size):
+                        pairs[i] = (*asked[i], have[i + distance][0])
+        groups = {}
+        for i, (word, kind, given) in pairs.items():
+            groups.setdefault((word, kind is not None), []).append((i, given))
+        here, agree = set(), bool(groups)
+        for (word, _), places in groups.items():
+            kept = {i for i, given in places if given == word}
+            same = len({given for _, given in places}) == 1
+            here |= {i for i, _ in places} if same else kept
+            agree &= same or bool(kept)
+        if agree:
+            held |= here
+            changed += sum(word != given for word, _, given in pairs.values())
+    return len(held) / len(asked), changed
+
+
+def test_leaks_equal_brute_force(spark):
+    # Made-up questions and texts that copy them in part, with other names and numbers.
+    rng = random.Random(8)
+    names, common = ["Anna", "Boris", "Carla"], ["the", "of", "walks", "with", "eats", "km", "and"]
+
+    def words(count):
+        return [rng.choice([rng.choice(common), rng.choice(common), rng.choice(names),
+                            str(rng.randrange(4))]) for _ in range(count)]
+
+    items = [words(n) for n in (5, 9, 14, 20, 30, 30)]
+    texts = []
+    for i in range(60):
+        item = list(items[i % len(items)])
+        swap = dict(zip(names, rng.sample(names, 3), strict=True)) if i % 3 else {}
+        item = [swap.get(w, w) for w in item]
+        for _ in range(i % 4):
+            item[rng.randrange(len(item))] = rng.choice(names + common)
+        text = " ".join(words(6) + item[:rng.randrange(4, 31)] + words(6))
+        texts.append(text.upper() if i % 7 == 0 else text)
+    frame = spark.createDataFrame([(i, t, "en", "", 0) for i, t in enumerate(texts)], SCHEMA)
+    asked = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    want = {(i, j, *found) for i, t in enumerate(texts) for j, w in enumerate(items)
+            if (found := holds(t, " ".join(w)))[0] >= decontamination.LEAST_SHARE}
+    got = {tuple(r) for r in decontamination.leaks(frame, asked).collect()}
+    assert got == want and len(want) > 20
