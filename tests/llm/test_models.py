@@ -191,13 +191,13 @@ def holds(text, item):
             if not 0 <= at + distance <= len(have) - size:
                 continue
             one, two = asked[at:at + size], have[at + distance:at + distance + size]
-            kinds = ["own"] if all(k for _, k in one) else ["named", "typed"]
-            for kind in kinds:
-                keep = {"own": (None, "number", "unit", "name"), "named": (None, "name"), "typed": (None,)}
-                if [w if k in keep[kind] else (k,) for w, k in one] == \
-                        [w if k in keep[kind] else (k,) for w, k in two]:
-                    for i in range(at, at + size):
-                        pairs[i] = (*asked[i], have[i + distance][0])
+            # Without a plain word, the longest word itself has to be there.
+            plain = any(kind is None for _, kind in one)
+            longest = max(range(size), key=lambda i: (len(one[i][0]), -i))
+            if all(u == w or (k is not None and k == m) for (u, k), (w, m) in zip(one, two, strict=True)) \
+                    and (plain or one[longest][0] == two[longest][0]):
+                for i in range(at, at + size):
+                    pairs[i] = (*asked[i], have[i + distance][0])
         groups = {}
         for i, (word, kind, given) in pairs.items():
             groups.setdefault((word, kind is not None), []).append((i, given))
