@@ -25,10 +25,12 @@ from shelfrank.operators import catalog as cat
 from shelfrank.operators import matrix as mx
 from shelfrank.operators import popularity as pop
 from shelfrank.operators import validation as val
-from shelfrank.session import child_names
+from shelfrank.session import child_names, path_exists
 from shelfrank.sources.tables import RATINGS_SCHEMA
 
 FILES_PER_BATCH = 1
+# Parts of the stored title totals that are rewritten on their own.
+TOTAL_BUCKETS = 64
 
 
 def feed(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -145,39 +147,58 @@ def active_users(spark: SparkSession, landing: str, catalog: DataFrame, folder:
     return current.where(F.col("num_rating") > min_user_ratings).select("user_id", "num_rating")
 
 
+def bucket_versions(spark: SparkSession, totals: str, before: int | None = None) -> dict[int, str]:
+    """The folder with the current totals of each bucket, as of the last finished batch.
+
+    With ``before``, batches from that one on don't count, so that a replayed batch starts
+    from the same totals. There are at most ``TOTAL_BUCKETS`` entries.
+    """
+    done = [name for name in child_names(spark, f"{totals}-versions")
+            if (before is None or name < f"batch={before:08d}")
+            and path_exists(spark, f"{totals}-versions/{name}/_SUCCESS")]
+    if not done:
+        return {}
+    return {row["bucket"]: row["path"]
+            for row in spark.read.parquet(f"{totals}-versions/{done[-1]}").collect()}
+
+
 def popular_list(spark: SparkSession, landing: str, catalog: DataFrame, folder: str,
                  min_popular_ratings: int = pop.POPULAR_MIN_RATINGS, k: int = pop.POPULAR_SIZE,
                  stop_after_batches: int | None = None) -> DataFrame:
     """The popular-titles list, replaced after every batch.
 
-    Each batch merges its updated title totals into the stored totals (a
-    table versioned by batch) and rewrites the list table from them.
+    Title totals are kept in hash buckets. A batch rewrites only the buckets of the
+    titles it updates, and the list table from all current buckets.
     """
     joined = _joined_stream(spark, landing, catalog, ["title"])
     counts = (joined.where(F.col("title").isNotNull()).groupBy(F.col("title").alias("item"))
               .agg(F.count(F.lit(1)).alias("num_rating"), rating_sum().alias("total")))
     shown = cat.representatives(catalog, "book")
-    totals_root, list_path = f"{folder}/totals", f"{folder}/list"
+    totals, list_path = f"{folder}/totals", f"{folder}/list"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        from shelfrank.session import path_exists
-        previous = [n for n in child_names(spark, totals_root)
-                    if n.startswith("batch=") and n < f"batch={batch_id:08d}"
-                    and path_exists(spark, f"{totals_root}/{n}/_SUCCESS")]
-        batch = batch.persist()  # read twice below; the state is updated once
-        merged = batch.select("item", "num_rating", "total")
-        if previous:
-            old = spark.read.parquet(f"{totals_root}/{previous[-1]}")
-            merged = old.join(merged, "item", "left_anti").unionByName(merged)
-        path = f"{totals_root}/batch={batch_id:08d}"
-        merged.write.mode("overwrite").parquet(path)
-        batch.unpersist()
-        stats = spark.read.parquet(path).select(
-            "item", "num_rating", (F.col("total").cast("double") / F.col("num_rating")).alias("avg_rating"))
+        batch = batch.select("item", "num_rating", "total", F.pmod(
+            F.xxhash64("item"), F.lit(TOTAL_BUCKETS)).cast("int").alias("bucket")).persist()
+        touched = [row["bucket"] for row in batch.select("bucket").distinct().collect()]
+        current = bucket_versions(spark, totals, before=batch_id)
+        merged, old = batch, [current[b] for b in touched if b in current]
+        if old:
+            kept = spark.read.option("basePath", totals).parquet(*old).drop("batch")
+            merged = kept.join(batch, "item", "left_anti").unionByName(batch)
+        name = f"batch={batch_id:08d}"
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket") \
+              .parquet(f"{totals}/{name}")
+        current |= {b: f"{totals}/{name}/bucket={b}" for b in touched}
+        spark.createDataFrame(list(current.items()), "bucket int, path string").coalesce(1) \
+             .write.mode("overwrite").parquet(f"{totals}-versions/{name}")
+        rows = spark.read.parquet(*current.values()) if current else batch
+        stats = rows.select("item", "num_rating", (
+            F.col("total").cast("double") / F.col("num_rating")).alias("avg_rating"))
         ranked = pop.top_rated(pop.well_supported(stats, min_popular_ratings), k)
         listed = shown.join(F.broadcast(ranked), "item").select(
             "position", "isbn", "title", "author", "publisher", "num_rating", "avg_rating")
         listed.write.mode("overwrite").parquet(list_path)
+        batch.unpersist()
 
     run(counts, sink, f"{folder}/checkpoint", "update", stop_after_batches)
     return spark.read.parquet(list_path).orderBy("position")

@@ -75,3 +75,25 @@ def test_users_popular_list_and_matrix_after_restart(spark, tmp_path):
         job(out, 1)
         streamed = job(out, None).select(*batch.columns)
         assert batch.count() and sorted(streamed.collect(), key=str) == sorted(batch.collect(), key=str)
+
+
+def test_popular_list_rewrites_only_touched_buckets(spark, tmp_path):
+    folder, frame, _ = landing(spark, tmp_path)
+    catalog = spark.createDataFrame(
+        [(f"b{i}", f"Title {i}", f"A{i}", None, None, None, i) for i in range(5)],
+        "isbn string, title string, author string, year_published int, publisher string, "
+        "image_url string, catalog_pos long")
+    out = str(tmp_path / "popular")
+    jobs.popular_list(spark, folder, catalog, out, min_popular_ratings=5)
+    before = jobs.bucket_versions(spark, f"{out}/totals")
+    # Made-up later ratings of one title only.
+    later = frame.where("isbn = 'b1'").withColumn("rating", F.lit("10"))
+    later.coalesce(1).write.mode("append").parquet(folder)
+    listed = jobs.popular_list(spark, folder, catalog, out, min_popular_ratings=5)
+    after = jobs.bucket_versions(spark, f"{out}/totals")
+    title_bucket = spark.range(1).select(
+        F.pmod(F.xxhash64(F.lit("Title 1")), F.lit(jobs.TOTAL_BUCKETS))).first()[0]
+    assert {b for b in after if after[b] != before.get(b)} == {title_bucket}
+    want = pop.popular(val.valid_ratings(frame.unionByName(later)), catalog, "book", 5)
+    assert want.count() > 1
+    assert sorted(listed.select(*want.columns).collect(), key=str) == sorted(want.collect(), key=str)
