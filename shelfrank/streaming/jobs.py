@@ -30,7 +30,7 @@ from shelfrank.sources.tables import RATINGS_SCHEMA
 
 FILES_PER_BATCH = 1
 # Parts of the stored title totals that are rewritten on their own.
-TOTAL_BUCKETS = 64
+TOTAL_BUCKETS = 32
 
 
 def feed(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -191,7 +191,8 @@ def popular_list(spark: SparkSession, landing: str, catalog: DataFrame, folder:
         current |= {b: f"{totals}/{name}/bucket={b}" for b in touched}
         spark.createDataFrame(list(current.items()), "bucket int, path string").coalesce(1) \
              .write.mode("overwrite").parquet(f"{totals}-versions/{name}")
-        rows = spark.read.parquet(*current.values()) if current else batch
+        stored = spark.read.schema(batch.drop("bucket").schema)
+        rows = stored.parquet(*current.values()) if current else batch
         stats = rows.select("item", "num_rating", (
             F.col("total").cast("double") / F.col("num_rating")).alias("avg_rating"))
         ranked = pop.top_rated(pop.well_supported(stats, min_popular_ratings), k)
