@@ -7,8 +7,10 @@ are linked. One of two such tokens ends like the other, so the pairs that can ev
 linked follow from the vocabularies alone. They are numbered before any text is read,
 and a count of links per pair is never longer than that list.
 
-Neither tokenizer joins white space to what comes before it. Texts are therefore cut
-there, and the groups of short chunks that come again are remembered.
+Neither tokenizer joins white space to what comes before it, except for carriage returns:
+the second one has tokens such as ``;`` with the return that ends a line. Texts are
+therefore cut before white space that starts with anything else, and the groups of the
+short chunks met lately are remembered.
 
 A text has no tokens if it is null or empty, or if the tokens of either side don't give
 back its bytes. Repeated rows are aligned and counted one by one.
@@ -39,10 +41,10 @@ FIRST_FILE = "byte_bpe_50k.json"
 SECOND_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # what \s means to the first one
-CHUNK = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
-REMEMBERED = 300_000
+CHUNK = re.compile(rf"[{_SPACES}]*[^{_SPACES}]+(?:\r[{_SPACES}]*[^{_SPACES}]*)*|[{_SPACES}]+")
+REMEMBERED = 100_000
 REMEMBERED_CHARS = 64
-BATCH_BYTES = 1 << 24
+BATCH_BYTES = 1 << 22
 COUNTS = ("n_a", "n_b", "n_groups")
 ADDED = (*COUNTS, "groups", "links")
 
@@ -50,7 +52,7 @@ _LOADED: dict = {}
 
 
 # A chunk's or text's alignment: token counts of both sides, number of groups, the groups
-# as text, and the numbers of the linked pairs as bytes of 32-bit integers.
+# as text, and the linked pairs as bytes of 64-bit integers (the first id in the upper half).
 Aligned = tuple[int, int, int, str, bytes]
 NOTHING: Aligned = 0, 0, 0, "", b""
 
@@ -61,7 +63,8 @@ class Aligner:
 
     first_file: str
     second_file: bytes
-    known: dict[str, Aligned | None] = field(default_factory=dict)
+    known: dict[str, Aligned] = field(default_factory=dict)
+    known_before: dict[str, Aligned] = field(default_factory=dict)
 
     def __post_init__(self):
         import sentencepiece
@@ -71,7 +74,6 @@ class Aligner:
         self.a_bytes = self.first.token_bytes
         self.b_bytes = [self._piece_bytes(i) for i in range(self.second.get_piece_size())]
         self.pairs = self._possible_pairs()
-        self._numbers = {a << 32 | b: i for i, (a, b) in enumerate(self.pairs)}
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.second.id_to_piece(i)
@@ -79,18 +81,21 @@ class Aligner:
             return bytes([int(piece[3:5], 16)])
         return piece.replace(SPACE_MARK, " ").encode()
 
-    def _possible_pairs(self) -> list[tuple[int, int]]:
-        """All (a, b) of which one token's bytes end with the other's."""
+    def _possible_pairs(self) -> np.ndarray:
+        """All pairs of which one token's bytes end with the other's, sorted."""
         named: tuple[dict, dict] = ({}, {})
         for ids, tokens in zip(named, (self.a_bytes, self.b_bytes), strict=True):
             for i, token in enumerate(tokens):
                 if token:
                     ids.setdefault(token, []).append(i)
-        by_a = {(a, b) for token, own in named[0].items() for cut in range(len(token))
-                for b in named[1].get(token[cut:], ()) for a in own}
-        by_b = {(a, b) for token, own in named[1].items() for cut in range(len(token))
-                for a in named[0].get(token[cut:], ()) for b in own}
-        return sorted(by_a | by_b)
+        found = array("q")
+        for token, own in named[0].items():
+            found.extend(a << 32 | b for cut in range(len(token))
+                         for b in named[1].get(token[cut:], ()) for a in own)
+        for token, own in named[1].items():
+            found.extend(a << 32 | b for cut in range(len(token))
+                         for a in named[0].get(token[cut:], ()) for b in own)
+        return np.unique(np.frombuffer(found, dtype=np.int64))
 
     def align(self, text: str) -> Aligned | None:
         """The alignment of a space and the text; null if a side loses bytes."""
@@ -106,10 +111,10 @@ class Aligner:
     def _chunk(self, chunk: str) -> Aligned | None:
         if chunk in self.known:
             return self.known[chunk]
-        found = self._aligned(chunk)
+        found = self.known_before.get(chunk) or self._aligned(chunk)
         if found and len(chunk) <= REMEMBERED_CHARS:
             if len(self.known) >= REMEMBERED:
-                self.known.clear()
+                self.known_before, self.known = self.known, {}
             self.known[chunk] = found
         return found
 
@@ -129,11 +134,11 @@ class Aligner:
         groups, links, i, j = [], [], 0, 0
         for end in sorted(a_ends.keys() & b_ends.keys()):
             p, q = a_ends[end], b_ends[end]
-            links.append(self._numbers[a[p] << 32 | b[q]])
+            links.append(a[p] << 32 | b[q])
             groups.append((a_names[p] if p == i else ",".join(a_names[i:p + 1])) + "|" +
                           (b_names[q] if q == j else ",".join(b_names[j:q + 1])))
             i, j = p + 1, q + 1
-        return len(a), len(b), len(groups), ";".join(groups), array("i", links).tobytes()
+        return len(a), len(b), len(groups), ";".join(groups), array("q", links).tobytes()
 
 
 def aligner(first_file: str, second_file: bytes) -> Aligner:
@@ -156,7 +161,7 @@ def align_texts(documents: DataFrame, files: tuple[str, bytes]) -> DataFrame:
     """Each row without its text, with its token groups and the pairs linked in it.
 
     ``groups`` reads ``a1,a2|b1;a3|b2,b3``: the ids of both sides, group by group.
-    ``links`` holds the numbers that ``Aligner.pairs`` gives to the linked id pairs.
+    ``links`` holds the places of the linked id pairs in ``Aligner.pairs``.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(files)
@@ -168,13 +173,14 @@ def align_texts(documents: DataFrame, files: tuple[str, bytes]) -> DataFrame:
     schema = schema.add("groups", "string").add("links", ArrayType(IntegerType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align = aligner(*shared.value).align
+        own = aligner(*shared.value)
 
         def made(batch: pa.RecordBatch, first: int, rows: list[Aligned]) -> pa.RecordBatch:
             n_a, n_b, n_groups, groups, linked = zip(*rows, strict=True)
             links = pa.ListArray.from_arrays(
-                pa.array(np.cumsum([0, *map(len, linked)]) // 4, pa.int32()),
-                pa.array(np.frombuffer(b"".join(linked), dtype=np.int32)))
+                pa.array(np.cumsum([0, *map(len, linked)]) // 8, pa.int32()),
+                pa.array(np.searchsorted(own.pairs, np.frombuffer(b"".join(linked), dtype=np.int64)),
+                         pa.int32()))
             return pa.RecordBatch.from_arrays(
                 [*batch.slice(first, len(rows)).columns[:-1],
                  *(pa.array(c, pa.int64()) for c in (n_a, n_b, n_groups)),
@@ -184,7 +190,7 @@ def align_texts(documents: DataFrame, files: tuple[str, bytes]) -> DataFrame:
             rows, first, held = [], 0, 0
             for i, text in enumerate(batch.column(batch.num_columns - 1)):
                 text = text.as_py()
-                rows.append((align(text) if text else None) or NOTHING)
+                rows.append((own.align(text) if text else None) or NOTHING)
                 held += len(rows[-1][3]) + len(rows[-1][4])
                 if held > BATCH_BYTES:
                     yield made(batch, first, rows)
@@ -212,10 +218,10 @@ def count_links(aligned: DataFrame, n_pairs: int) -> np.ndarray:
     return totals
 
 
-def rate_links(aligned: DataFrame, pairs: list[tuple[int, int]], counts: np.ndarray) -> DataFrame:
+def rate_links(aligned: DataFrame, pairs: np.ndarray, counts: np.ndarray) -> DataFrame:
     """Each row without its links, with how many of them are their second token's most
     frequent pair, ties included (``n_best``), and the sum of their counts (``count_sum``)."""
-    second = np.array([b for _, b in pairs], dtype=np.int64)
+    second = pairs & 0xFFFFFFFF
     highest = np.zeros(int(second.max(initial=0)) + 1, dtype=np.int64)
     np.maximum.at(highest, second, counts)
     shared = aligned.sparkSession.sparkContext.broadcast((counts, counts == highest[second]))

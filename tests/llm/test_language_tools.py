@@ -23,6 +23,9 @@ from shelfrank.llm import byte_bpe, packing, ranked_search, subword_lm, token_al
 ODD_PARTS = [" ", "\n", "\t", "a", "the", "É", "中", "!", "12", "\xa0", " ", "'s", "<s>", "</s>",
              "<|endoftext|>", "\x1c", "​", "  ", "😀", "\x85", "̀", "<0x41>", "Berlin"]
 
+# Made-up texts whose lines end with carriage returns, which some tokens hold.
+RETURNS = ["a;\r\nb", "f();\r", "}\r\r\n\r\n \r x)\r", "\r", " \r\n", "x \r\n\ty,\r \n", "one\rtwo\r\n" * 50]
+
 
 def odd_texts(count: int) -> list[str]:
     rng = random.Random(5)
@@ -70,7 +73,8 @@ def test_aligned_documents(spark, tmp_path):
         model_file=os.path.join(folder, token_alignment.SECOND_FILE))
     own = token_alignment.aligner(*token_alignment.read_files(spark))
     rows = [(i, text, 1) for i, text in enumerate(
-        [None, "", " ", "  x", "▁ not a space", "one two", "one two", "word " * 700, *odd_texts(300)])]
+        [None, "", " ", "  x", "▁ not a space", "one two", "one two", "word " * 700, *RETURNS,
+         *odd_texts(300)])]
     frame = spark.createDataFrame(rows, "doc_id long, text string, n_a int")
     frame.write.parquet(f"{tmp_path}/documents.parquet")
     want = {i: aligned_plainly(text or "", first, second, own.a_bytes, own.b_bytes)
