@@ -69,6 +69,18 @@ def test_near_copies(spark, monkeypatch, n, percent, block):
     assert kept.count() == len({g for g, s in zip(group, sets, strict=True) if s}) + without_words
 
 
+def test_near_copies_broadcast_no_tables(spark):
+    """The joins' tables grow with the documents; the driver must not collect any."""
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    frame = spark.createDataFrame(documents(seed=4, count=40), SCHEMA)
+    spark.conf.set(limit, "1b")
+    try:
+        assert ngram_join.linked_documents(frame).count() == frame.count()
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_linked_sets_share_a_part():
     rng = np.random.default_rng(5)
     for percent in (80, 90):
