@@ -77,6 +77,7 @@ def test_near_copies_broadcast_no_tables(spark):
     spark.conf.set(limit, "1b")
     try:
         assert ngram_join.linked_documents(frame).count() == frame.count()
+        assert 0 < ngram_join.one_of_each(frame).count() < frame.count()
     finally:
         spark.conf.set(limit, before)
 
