@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from helpers import dense, numpy_fit
 from shelfrank.functions.ratings import seeded_uniform_py
 from shelfrank.operators import factorization as fz
-from shelfrank.operators import svd
+from shelfrank.operators import blocks, svd
 from shelfrank.operators.blocks import ItemAxis, block_count, item_axis, user_blocks
 from shelfrank.operators.ranking import top_unrated
 from shelfrank.operators.svd import leading_triplets
@@ -256,3 +256,26 @@ def test_dataframe_ranking_matches_in_task_ranking(spark):
     rated = spark.createDataFrame([("A", 7)], "item string, user_id long")
     top = top_n_per_user(exclude_rated(scores, rated), 2).orderBy("position").collect()
     assert [r.item for r in top] == ["E", "B"]
+
+
+def test_users_of_a_batch_are_one_row_between_steps(spark):
+    rows = [(fit, user, [0, user % 5 + 1], [1.0, float(user)], [0.5] * (fit + 2))
+            for user in range(40) for fit in (0, 1)]
+    packs = fz._packed(spark.createDataFrame(rows, fz.STATE_SCHEMA), 2)
+    assert packs.count() == 4  # two blocks, two fits
+    assert sorted(tuple(row) for row in fz._unpacked(packs).collect()) == sorted(rows)
+
+
+def test_large_sums_are_added_up_in_tasks(spark, random_matrix, monkeypatch):
+    cells = cells_frame(spark, random_matrix)
+    direct = fz.fit(spark, cells, rank=4, init="nndsvd", max_iter=6)
+    monkeypatch.setattr(blocks, "DIRECT_PARTIAL_BYTES", 0)
+    added = fz.fit(spark, cells, rank=4, init="nndsvd", max_iter=6)
+    assert np.abs(factors(direct)[0] - factors(added)[0]).max() < 1e-9
+    assert np.allclose(direct.trace, added.trace, rtol=1e-9)
+
+
+def test_item_sums_grow_with_the_cores_not_with_the_cells(spark):
+    at_once = max(2, spark.sparkContext.defaultParallelism)
+    assert block_count(4_000_000 * at_once) == at_once
+    assert block_count(50_000_000 * at_once) == 10 * at_once
