@@ -149,11 +149,6 @@ def arrow_schema(schema: T.StructType) -> pa.Schema:
     return to_arrow_schema(schema)
 
 
-def take_column(batch: pa.RecordBatch, name: str, target: pa.DataType) -> pa.Array:
-    column = batch.column(batch.schema.get_field_index(name))
-    return column if column.type == target else column.cast(target)
-
-
 # Sums over all users leave a task as slices of one flat vector: where the slice starts and
 # its bytes. ``fit`` tells apart the vectors of several fits.
 PARTIAL_SCHEMA = T.StructType([
