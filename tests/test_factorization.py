@@ -113,6 +113,33 @@ def test_repeated_steps_equal_stored_ones(spark, random_matrix, monkeypatch):
     assert np.allclose(repeated.trace, stored.trace, rtol=1e-9)
 
 
+def test_large_item_factors_do_not_store_users_at_each_step(spark, random_matrix, monkeypatch):
+    cells = cells_frame(spark, random_matrix)
+    inline = fz.fit(spark, cells, rank=4, init="random", max_iter=25)
+    runner, kept = fz._step_runner, []
+
+    def noted(carried, keep):
+        kept.append(keep)
+        return runner(carried, keep)
+
+    monkeypatch.setattr(fz, "_step_runner", noted)
+    monkeypatch.setattr(fz, "INLINE_MODEL_BYTES", 0)
+    broadcast = fz.fit(spark, cells, rank=4, init="random", max_iter=25)
+    assert len(kept) >= 25 and sum(kept) <= 2
+    assert np.abs(factors(inline)[1] - factors(broadcast)[1]).max() < 1e-9
+    assert np.allclose(inline.trace, broadcast.trace, rtol=1e-9)
+
+
+def test_packs_of_single_users_and_added_slices(spark, random_matrix, monkeypatch):
+    cells = cells_frame(spark, random_matrix)
+    whole = fz.fit(spark, cells, rank=4, init="random", max_iter=12)
+    monkeypatch.setattr(fz, "PACK_CELLS", 1)
+    monkeypatch.setattr(blocks, "DIRECT_PARTIAL_BYTES", 0)
+    parts = fz.fit(spark, cells, rank=4, init="random", max_iter=12)
+    assert np.abs(factors(whole)[0] - factors(parts)[0]).max() < 1e-9
+    assert np.allclose(whole.trace, parts.trace, rtol=1e-9)
+
+
 def test_resume_after_stop(spark, random_matrix, tmp_path):
     cells = cells_frame(spark, random_matrix)
     folder = str(tmp_path / "fit")
