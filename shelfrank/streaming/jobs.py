@@ -97,7 +97,8 @@ def newest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def ingest(spark: SparkSession, landing: str, folder: str,
-           stop_after_batches: int | None = None) -> DataFrame:
+           stop_after_batches: int | None = None,
+           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Validate the feed as it arrives: clean rows and quarantined rows per batch."""
     clean, quarantine = f"{folder}/clean", f"{folder}/quarantine"
 
@@ -108,24 +109,25 @@ def ingest(spark: SparkSession, landing: str, folder: str,
         bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id:08d}")
         batch.unpersist()
 
-    run(feed(spark, landing), sink, f"{folder}/checkpoint",
+    run(feed(spark, landing, files_per_batch), sink, f"{folder}/checkpoint",
         stop_after_batches=stop_after_batches)
     out = batches(spark, clean)
     return out.drop("batch") if out is not None else None
 
 
-def _joined_stream(spark, landing, catalog, mode_columns):
-    rows = feed(spark, landing)
+def _joined_stream(spark, landing, catalog, mode_columns, files_per_batch):
+    rows = feed(spark, landing, files_per_batch)
     valid = rows.where(is_integer_rating(F.col("rating"))).select(
         "user_id", "isbn", rating_value(F.col("rating")).alias("rating"))
     return cat.join_catalog(valid, catalog, mode_columns)
 
 
 def item_stats(spark: SparkSession, landing: str, catalog: DataFrame, mode: str, folder: str,
-               stop_after_batches: int | None = None) -> DataFrame:
+               stop_after_batches: int | None = None,
+               files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per-item count and mean kept current as ratings arrive."""
     key = cat.item_column(mode)
-    joined = _joined_stream(spark, landing, catalog, [key])
+    joined = _joined_stream(spark, landing, catalog, [key], files_per_batch)
     counts = (joined.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("item"))
               .agg(F.count(F.lit(1)).alias("num_rating"), rating_sum().alias("total")))
     run(counts, _batch_writer(f"{folder}/updates"), f"{folder}/checkpoint", "update",
@@ -137,9 +139,10 @@ def item_stats(spark: SparkSession, landing: str, catalog: DataFrame, mode: str,
 
 def active_users(spark: SparkSession, landing: str, catalog: DataFrame, folder: str,
                  min_user_ratings: int = mx.MIN_USER_RATINGS,
-                 stop_after_batches: int | None = None) -> DataFrame:
+                 stop_after_batches: int | None = None,
+                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Users whose joined rows exceed the activity threshold, kept current."""
-    joined = _joined_stream(spark, landing, catalog, ["title"])
+    joined = _joined_stream(spark, landing, catalog, ["title"], files_per_batch)
     counts = joined.groupBy("user_id").agg(F.count(F.lit(1)).alias("num_rating"))
     run(counts, _batch_writer(f"{folder}/updates"), f"{folder}/checkpoint", "update",
         stop_after_batches)
@@ -164,13 +167,14 @@ def bucket_versions(spark: SparkSession, totals: str, before: int | None = None)
 
 def popular_list(spark: SparkSession, landing: str, catalog: DataFrame, folder: str,
                  min_popular_ratings: int = pop.POPULAR_MIN_RATINGS, k: int = pop.POPULAR_SIZE,
-                 stop_after_batches: int | None = None) -> DataFrame:
+                 stop_after_batches: int | None = None,
+                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The popular-titles list, replaced after every batch.
 
     Title totals are kept in hash buckets. A batch rewrites only the buckets of the
     titles it updates, and the list table from all current buckets.
     """
-    joined = _joined_stream(spark, landing, catalog, ["title"])
+    joined = _joined_stream(spark, landing, catalog, ["title"], files_per_batch)
     counts = (joined.where(F.col("title").isNotNull()).groupBy(F.col("title").alias("item"))
               .agg(F.count(F.lit(1)).alias("num_rating"), rating_sum().alias("total")))
     shown = cat.representatives(catalog, "book")
@@ -208,7 +212,8 @@ def popular_list(spark: SparkSession, landing: str, catalog: DataFrame, folder:
 def rating_matrix(spark: SparkSession, landing: str, catalog: DataFrame, mode: str,
                   folder: str, min_user_ratings: int = mx.MIN_USER_RATINGS,
                   min_item_ratings: int = mx.MIN_ITEM_RATINGS,
-                  stop_after_batches: int | None = None) -> DataFrame:
+                  stop_after_batches: int | None = None,
+                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rating matrix, maintained from per-(user, item) totals.
 
     The stream keeps count and total per (user, item), null items included
@@ -216,7 +221,7 @@ def rating_matrix(spark: SparkSession, landing: str, catalog: DataFrame, mode: s
     totals, so users and items enter or leave the matrix as counts grow.
     """
     key = cat.item_column(mode)
-    joined = _joined_stream(spark, landing, catalog, [key])
+    joined = _joined_stream(spark, landing, catalog, [key], files_per_batch)
     totals = (joined.groupBy("user_id", F.col(key).alias("item"))
               .agg(F.count(F.lit(1)).alias("cnt"), rating_sum().alias("total")))
     run(totals, _batch_writer(f"{folder}/updates"), f"{folder}/checkpoint", "update",
@@ -226,14 +231,15 @@ def rating_matrix(spark: SparkSession, landing: str, catalog: DataFrame, mode: s
 
 
 def ratings_per_day(spark: SparkSession, landing: str, folder: str,
-                    stop_after_batches: int | None = None) -> DataFrame:
+                    stop_after_batches: int | None = None,
+                    files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Daily volume by the UTC day a rating was made, however late it arrives.
 
     No watermark drops late rows or old state: the state is one row for each day that
     has ratings, so it stays small without.
     """
     ok = is_integer_rating(F.col("rating"))
-    counts = (feed(spark, landing).groupBy(utc_day(F.col("rated_at")).alias("day"))
+    counts = (feed(spark, landing, files_per_batch).groupBy(utc_day(F.col("rated_at")).alias("day"))
               .agg(F.count(F.lit(1)).alias("num_rows"), F.count_if(ok).alias("num_valid"),
                    F.count_if(ok & (rating_value(F.col("rating")) == 0)).alias("num_zero")))
     run(counts, _batch_writer(f"{folder}/updates"), f"{folder}/checkpoint", "update",

@@ -44,6 +44,15 @@ def test_ingest_and_stats_after_restart(spark, tmp_path):
     assert sorted(streamed.collect()) == sorted(batch.collect())
 
 
+def test_a_batch_reads_several_files(spark, tmp_path):
+    folder, frame, catalog = landing(spark, tmp_path)
+    out = str(tmp_path / "stats")
+    streamed = jobs.item_stats(spark, folder, catalog, "author", out, files_per_batch=2)
+    assert jobs.batches(spark, f"{out}/updates").select("batch").distinct().count() == 2
+    batch = pop.item_stats(val.valid_ratings(frame), catalog, "author")
+    assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
 def test_daily_counts_include_late_rows(spark, tmp_path):
     folder, frame, _ = landing(spark, tmp_path)
     out = str(tmp_path / "days")
