@@ -11,8 +11,9 @@ With ``l >= m`` the basis is the identity and one pass is exact. Otherwise each
 the directions that the last one found to a basis which keeps all earlier ones (a block
 Krylov space; Musco and Musco 2015), until the Ritz residuals are below ``tol``. A random
 start that only repeats passes needs hundreds of them when singular values are close.
-Once the basis is as wide as memory allows, its best part takes its place, whose products
-with ``V V^T`` are known already. A larger ``tol`` gives the approximate variant.
+Only the last directions' products with ``V V^T`` reach outside the basis, so no others are
+kept. Once the basis is as wide as memory allows, its best part takes its place. A larger
+``tol`` gives the approximate variant.
 """
 
 from __future__ import annotations
@@ -104,11 +105,9 @@ def user_vectors(spark: SparkSession, blocks: DataFrame, M: np.ndarray) -> DataF
         _vector_runner(bc, M.shape[1]), VECTOR_SCHEMA)
 
 
-def _new_directions(found: np.ndarray, basis: np.ndarray, scale: float) -> np.ndarray:
-    """What ``found`` holds beyond an orthonormal basis, as orthonormal columns."""
-    for _ in range(2):
-        found = found - basis @ (basis.T @ found)
-    left, sizes, _ = np.linalg.svd(found, full_matrices=False)
+def _new_directions(outside: np.ndarray, basis: np.ndarray, scale: float) -> np.ndarray:
+    """Orthonormal columns for what lies outside an orthonormal basis."""
+    left, sizes, _ = np.linalg.svd(outside, full_matrices=False)
     kept = left[:, sizes > scale * 1e-13]
     return np.linalg.qr(kept - basis @ (basis.T @ kept))[0]
 
@@ -140,31 +139,36 @@ def leading_triplets(spark: SparkSession, blocks: DataFrame, axis: ItemAxis, n_u
         Q, _ = np.linalg.qr(rng.standard_normal((m, width)))
     passes = 0
     tasks = blocks.rdd.getNumPartitions()
-    basis, images = np.zeros((2, m, 0))
-    widest = width * max(2, min(BASIS_BLOCKS, ITEM_BUDGET_BYTES // (16 * m * width)))
+    basis, small = np.zeros((m, 0)), np.zeros((0, 0))  # small: V V^T within the basis
+    widest = width * max(2, min(BASIS_BLOCKS, ITEM_BUDGET_BYTES // (8 * m * width)))
     while True:
         Y = project(spark, blocks, Q, tasks)
         passes += 1
-        basis, images = np.hstack([basis, Q]), np.hstack([images, Y])
-        small = basis.T @ images
+        known = basis.shape[1]
+        basis = np.hstack([basis, Q])
+        inside = basis.T @ Y
+        small = np.block([[small, inside[:known]], [inside[:known].T, inside[known:]]])
         lam, U = np.linalg.eigh((small + small.T) / 2)
         order = np.argsort(lam)[::-1]
         lam, U = np.clip(lam[order], 0, None), U[:, order]
         if width >= m:
             break
         top = min(k, width)
-        resid = images @ U[:, :top] - (basis @ U[:, :top]) * lam[:top]
+        outside = Y - basis @ inside
+        outside -= basis @ (basis.T @ outside)
+        resid = outside @ U[known:, :top]
         scale = np.maximum(lam[:top], lam[0] * 1e-12 if lam[0] > 0 else 1.0)
         worst = float(np.max(np.linalg.norm(resid, axis=0) / scale)) if top else 0.0
         if worst < tol:
             break
-        Q = _new_directions(Y, basis, lam[0])
+        Q = _new_directions(outside, basis, lam[0])
         if not Q.shape[1]:  # the matrix has no other directions
             break
         if passes >= max_passes:
             raise RuntimeError(f"the residual is still {worst:.2g} after {passes} passes")
         if basis.shape[1] + Q.shape[1] > widest:
-            basis, images = basis @ U[:, :width], images @ U[:, :width]
+            best = max(width, widest // 2 // width * width)
+            basis, small = basis @ U[:, :best], np.diag(lam[:best])
     top = min(k, width, n_users)
     sigma = np.zeros(k)
     items = np.zeros((m, k))

@@ -1,6 +1,7 @@
 """Factorization checked against the papers' updates computed densely with NumPy."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -204,6 +205,19 @@ def test_close_singular_values_need_few_passes(spark, monkeypatch, room):
     assert trip.passes < (20 if room is None else 60)
 
 
+def test_a_basis_short_of_memory_still_needs_few_passes(monkeypatch):
+    """Memory for four blocks of directions is used for directions only."""
+    rng = np.random.default_rng(12)
+    left, right = (np.linalg.qr(rng.standard_normal((n, 300)))[0] for n in (640, 320))
+    V = left * (100 * 0.99 ** np.arange(300)) @ right.T
+    monkeypatch.setattr(svd, "ITEM_BUDGET_BYTES", 4 * 25 * 640 * 8)
+    monkeypatch.setattr(svd, "project", lambda spark, blocks, Q, tasks: V @ (V.T @ Q))
+    monkeypatch.setattr(svd, "user_vectors", lambda *_: None)
+    trip = leading_triplets(None, mock.MagicMock(), ItemAxis([""] * 640, None), 320, 15)
+    assert trip.sigma == pytest.approx(100 * 0.99 ** np.arange(15), rel=1e-10)
+    assert trip.passes < 25
+
+
 def test_exact_svd_takes_one_pass(spark, random_matrix):
     V = random_matrix
     cells = cells_frame(spark, V)
